@@ -1,0 +1,69 @@
+"""An append-only folder of immutable table versions with a commit log.
+
+Each commit writes a DataFrame to a new folder whose name carries a random
+suffix, then appends one row naming that folder to a small parquet log. A
+folder is visible only once its log row exists and the log row is appended
+only after the folder's write has committed, so a stop at any point leaves
+either the old state or the new one, never a half-written table. Nothing is
+ever deleted or overwritten, and a retry never writes into a folder of an
+earlier attempt.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from crashlens.sinks.writer import write_result
+
+LOG_SCHEMA = "seq BIGINT, kind STRING, tag BIGINT, path STRING"
+
+
+class VersionedTable:
+    """Immutable versions of a table under ``root`` with a commit log at ``root/_log``."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fmt = fmt
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_log"
+
+    def log(self) -> DataFrame:
+        """The committed folders; empty before the first commit."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def entries(self) -> list[tuple[int, str, int | None, str]]:
+        """``(seq, kind, tag, path)`` of every commit, oldest first."""
+        # One short row per commit, never data rows, so collecting is bounded.
+        return [(r.seq, r.kind, r.tag, r.path) for r in self.log().orderBy("seq").collect()]
+
+    def commit(self, df: DataFrame, kind: str = "version", tag: int | None = None) -> str:
+        """Write ``df`` as a new immutable folder and log it; returns the folder."""
+        entries = self.entries()
+        seq = (entries[-1][0] + 1) if entries else 1
+        path = f"{self.root}/{kind}-{seq:08d}-{uuid.uuid4().hex[:8]}"
+        write_result(df, path, self.fmt)
+        row = self.spark.createDataFrame([(seq, kind, tag, path)], LOG_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.log_path)
+        return path
+
+    def paths(self, kind: str | None = None) -> list[str]:
+        return [p for _, k, _, p in self.entries() if kind is None or k == kind]
+
+    def latest(self, kind: str | None = None) -> DataFrame | None:
+        """The newest committed folder of ``kind``, or None."""
+        paths = self.paths(kind)
+        return self.spark.read.format(self.fmt).load(paths[-1]) if paths else None
+
+    def read_all(self, kind: str | None = None) -> DataFrame | None:
+        """Every committed folder of ``kind`` as one table, or None."""
+        paths = self.paths(kind)
+        return self.spark.read.format(self.fmt).load(paths) if paths else None
