@@ -208,6 +208,7 @@ def main(argv: list[str] | None = None) -> int:
 
     config = JobConfig.from_yaml(args.config)
     spark = build_session("crash-analysis")
+    spark.sparkContext.setLogLevel("WARN")
     try:
         report = run_batch(spark, config, args.parallel)
         for row in report.orderBy("analysis").collect():

@@ -33,21 +33,32 @@ def combination_counts(
     sides: Sequence[tuple[DataFrame, Sequence[str]]],
     keys: Sequence[str] = (CRASH,),
     name: str = "pairs",
+    anchor: int | None = None,
 ) -> DataFrame:
     """Number of combinations of one row from each side sharing ``keys``.
 
     ``sides`` lists ``(table, label columns)``; label columns must not repeat
     across sides. Returns ``keys``, every side's labels and ``name``, the
     number of combinations behind that row. Rows whose key is NULL never pair.
+
+    ``anchor`` names one side that is joined row by row instead of being
+    reduced first. Each of its rows meets at most one reduced row per label
+    combination of the other sides, so nothing multiplies beyond the label
+    counts, and the anchor is never shuffled just to be reduced: when the
+    reduced sides are small, adaptive execution broadcasts them and the
+    anchor is read, joined and partially aggregated in one pipeline.
     """
-    reduced = []
+    parts = []
     for i, (df, labels) in enumerate(sides):
-        reduced.append(reduce_side(df, labels, keys, f"_rows{i}"))
-    joined = reduced[0]
-    for other in reduced[1:]:
+        if i == anchor:
+            parts.append(df.select(*keys, *labels, F.lit(1).cast("bigint").alias(f"_rows{i}")))
+        else:
+            parts.append(reduce_side(df, labels, keys, f"_rows{i}"))
+    joined = parts[0]
+    for other in parts[1:]:
         joined = joined.join(other, list(keys), "inner")
     product = F.col("_rows0")
-    for i in range(1, len(reduced)):
+    for i in range(1, len(parts)):
         product = product * F.col(f"_rows{i}")
     labels = [c for _, ls in sides for c in ls]
     return joined.select(*keys, *labels, product.alias(name))
@@ -58,7 +69,8 @@ def count_combinations_by(
     by: Sequence[str],
     keys: Sequence[str] = (CRASH,),
     name: str = "n",
+    anchor: int | None = None,
 ) -> DataFrame:
     """Combinations sharing ``keys``, summed per ``by`` (label columns of the sides)."""
-    combos = combination_counts(sides, keys, "_pairs")
+    combos = combination_counts(sides, keys, "_pairs", anchor)
     return combos.groupBy(*by).agg(F.sum("_pairs").cast("bigint").alias(name))

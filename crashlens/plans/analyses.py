@@ -85,7 +85,7 @@ def fatal_no_airbag_makes(persons: DataFrame, units: DataFrame, k: int = 5) -> D
     dead_drivers = persons.where(
         equals("PRSN_TYPE_ID", "DRIVER") & (F.col("DEATH_CNT") > 0) & equals("PRSN_AIRBAG_ID", "NOT DEPLOYED")
     )
-    counts = count_combinations_by([(dead_drivers, []), (units, [MAKE])], by=[MAKE])
+    counts = count_combinations_by([(dead_drivers, []), (units, [MAKE])], by=[MAKE], anchor=1)
     return top_k(counts, "n", MAKE, k)
 
 
@@ -169,6 +169,7 @@ def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFra
     counts = count_combinations_by(
         [(styled, ["VEH_BODY_STYL_ID"]), (known, ["PRSN_ETHNICITY_ID"])],
         by=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
+        anchor=0,
     )
     top = top_per_group(counts, "VEH_BODY_STYL_ID", "n", "PRSN_ETHNICITY_ID")
     return top.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
@@ -195,7 +196,7 @@ def alcohol_zip_codes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataF
     """
     flagged = units.where(alcohol_factor())
     with_zip = persons.where(F.col("DRVR_ZIP").isNotNull())
-    counts = count_combinations_by([(flagged, []), (with_zip, ["DRVR_ZIP"])], by=["DRVR_ZIP"])
+    counts = count_combinations_by([(flagged, []), (with_zip, ["DRVR_ZIP"])], by=["DRVR_ZIP"], anchor=1)
     return top_k(counts, "n", "DRVR_ZIP", k)
 
 
@@ -275,7 +276,7 @@ def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame, k:
     )
     speeding = charges.where(contains("CHARGE", "SPEED"))
     licensed = persons.where(one_of("DRVR_LIC_TYPE_ID", VALID_LICENCE_TYPES))
-    counts = count_combinations_by([(speeding, []), (licensed, []), (listed, [MAKE])], by=[MAKE])
+    counts = count_combinations_by([(speeding, []), (licensed, []), (listed, [MAKE])], by=[MAKE], anchor=2)
     return top_k(counts, "n", MAKE, k)
 
 

@@ -199,6 +199,7 @@ def group_count_multi_key(units: DataFrame, persons: DataFrame) -> DataFrame:
     return count_combinations_by(
         [(units, ["VEH_BODY_STYL_ID"]), (persons, ["PRSN_ETHNICITY_ID"])],
         by=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
+        anchor=0,
     )
 
 

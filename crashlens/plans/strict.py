@@ -139,6 +139,7 @@ def top_ethnicity_by_body_style_strict(units: DataFrame, persons: DataFrame) ->
         [(styled, ["VEH_BODY_STYL_ID"]), (known, ["PRSN_ETHNICITY_ID"])],
         by=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
         keys=VEHICLE,
+        anchor=0,
     )
     top = top_per_group(counts, "VEH_BODY_STYL_ID", "n", "PRSN_ETHNICITY_ID")
     return top.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")

@@ -111,6 +111,12 @@ def rejected_value_count(raw: DataFrame) -> Column:
     return F.coalesce(F.sum(total), F.lit(0)).cast("bigint")
 
 
+# Schemas of self-describing files already opened in this process, by path.
+# Spark reads a parquet or ORC footer with a small job each time a path is
+# opened without a schema; remembering it makes building a plan job-free.
+_FOOTER_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
     """Read one table as delivered; CSV comes in as text with a header."""
     reader = spark.read.format(fmt)
@@ -118,9 +124,21 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapp
         reader = reader.options(**CSV_READ_OPTIONS)
     if options:
         reader = reader.options(**options)
+    if fmt in ("parquet", "orc") and not options:
+        known = _FOOTER_SCHEMAS.get((fmt, path))
+        if known is not None:
+            return reader.schema(known).load(path)
+        df = reader.load(path)
+        _FOOTER_SCHEMAS[(fmt, path)] = df.schema
+        return df
     return reader.load(path)
 
 
+def forget_schemas() -> None:
+    """Drop remembered file schemas, e.g. after files were replaced in place."""
+    _FOOTER_SCHEMAS.clear()
+
+
 def read_table(
     spark: SparkSession,
     path: str,
