@@ -31,6 +31,23 @@ def read_feed(spark: SparkSession, source: str, table: str, fmt: str = "parquet"
     return reader.load(source)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Per-crash totals grow with the number of crashes and are never evicted
+    (supplements may arrive many months late), so state must live off-heap
+    and on disk rather than in executor memory. The provider is recorded in
+    the checkpoint on the first run; restarts keep whatever was chosen then.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _start(agg: DataFrame, mode: str, handler, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
     writer = agg.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -106,6 +123,7 @@ def start_male_fatal_crashes(
     crash's row from its latest batch. Person death counts are 0 or 1, so a
     total never falls back below the threshold once past it.
     """
+    use_rocksdb_state(spark)
     result = VersionedTable(spark, result_root)
     totals = male_deaths_by_crash(read_feed(spark, source, "persons", fmt, max_files_per_trigger))
     passed = totals.where(F.col("males_killed") > more_than)
