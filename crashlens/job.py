@@ -12,6 +12,7 @@ config names each input table, one output folder per analysis (numbered 1 to
       Units: data/Units_use.csv
       Restrict: data/Restrict_use.csv
     INPUT_FORMAT: csv          # optional; else taken from the file extension
+    STAGING_PATH: stage/       # optional; where text input is staged as parquet
     OUTPUT_PATH:
       1: output/1
       ...
@@ -41,6 +42,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import analyses
 from crashlens.schema import CONFIG_KEYS, TABLE_NAMES
+from crashlens.session import scratch_path
 from crashlens.sinks.writer import SUPPORTED_FORMATS, write_result
 from crashlens.sources.tables import CSV_READ_OPTIONS, CrashTables, load_tables
 
@@ -69,6 +71,7 @@ class JobConfig:
     output_format: str = "parquet"
     input_format: str = "csv"
     input_options: Mapping[str, str] = field(default_factory=dict)
+    staging: str | None = None
 
     @staticmethod
     def from_dict(raw: Mapping) -> JobConfig:
@@ -83,7 +86,10 @@ class JobConfig:
         outputs = {int(k): str(v) for k, v in outputs_raw.items() if v}
         fmt = str((raw.get("FILE_FORMAT") or {}).get("Output", "parquet")).lower()
         input_format = str(raw.get("INPUT_FORMAT") or _format_of(inputs)).lower()
-        cfg = JobConfig(inputs, outputs, fmt, input_format, dict(raw.get("INPUT_OPTIONS") or {}))
+        staging = raw.get("STAGING_PATH")
+        cfg = JobConfig(
+            inputs, outputs, fmt, input_format, dict(raw.get("INPUT_OPTIONS") or {}), str(staging) if staging else None
+        )
         cfg.validate()
         return cfg
 
@@ -111,6 +117,8 @@ class JobConfig:
             for table, src in self.inputs.items():
                 if _inside(_norm(src), p) or _inside(p, _norm(src)):
                     raise ConfigError(f"output {self.outputs[i]!r} overlaps input {src!r} of table {table}")
+            if self.staging and (_inside(_norm(self.staging), p) or _inside(p, _norm(self.staging))):
+                raise ConfigError(f"output {self.outputs[i]!r} overlaps the staging path {self.staging!r}")
 
 
 def _format_of(inputs: Mapping[str, str]) -> str:
@@ -177,13 +185,31 @@ def headline_answers(spark: SparkSession, outputs: Mapping[int, str], fmt: str)
     }
 
 
+def stage_tables(spark: SparkSession, tables: CrashTables, folder: str) -> CrashTables:
+    """Write the typed tables once as parquet under ``folder`` and read them back.
+
+    Text input cannot skip columns: every analysis would tokenise every line
+    again. Staging parses each file once; the ten analyses then read only the
+    columns they use, with filters pushed into the parquet scan. The staged
+    copy also cuts the lineage back to the text files.
+    """
+    folder = folder.rstrip("/")
+    for name, df in tables.items():
+        write_result(df, f"{folder}/{name}", "parquet")
+    return load_tables(spark, {t: f"{folder}/{t}" for t in TABLE_NAMES}, "parquet")
+
+
 def run_batch(spark: SparkSession, config: JobConfig, parallel: int = 1) -> DataFrame:
     """Load the six tables, write the ten analyses, return ``(analysis, rows_written)``.
 
-    ``parallel`` above 1 submits that many analysis writes at once; Spark runs
-    jobs from several threads concurrently and they share the executors.
+    Text inputs (CSV, JSON) are first staged as parquet, under ``STAGING_PATH``
+    or a fresh folder in the session's checkpoint folder. ``parallel`` above 1
+    submits that many analysis writes at once; Spark runs jobs from several
+    threads concurrently and they share the executors.
     """
     tables = load_tables(spark, config.inputs, config.input_format, config.input_options)
+    if config.input_format in ("csv", "json"):
+        tables = stage_tables(spark, tables, config.staging or scratch_path(spark, "staged-input"))
     plans = [(i, ANALYSES[name](tables)) for i, name in enumerate(analyses.ANALYSIS_ORDER, 1)]
 
     def write(item):

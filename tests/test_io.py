@@ -179,3 +179,23 @@ def test_batch_job_writes_csv_results(spark, small_dir, tmp_path):
     config = JobConfig.from_dict(_config(small_dir, str(tmp_path / "out"), "csv"))
     counts = {r.analysis: r.rows_written for r in run_batch(spark, config).collect()}
     assert counts[2] == analyses.two_wheelers(read_one(spark, small_dir, "units")).count()
+
+
+def test_batch_job_on_csv_input_stages_once_and_matches_parquet(spark, small_dir, tmp_path):
+    csv_inputs = {}
+    for t in TABLE_NAMES:
+        csv_inputs[t] = str(tmp_path / "csv" / t)
+        write_result(read_one(spark, small_dir, t), csv_inputs[t], "csv")
+    raw = _config(small_dir, str(tmp_path / "out"))
+    keys = {"units": "Units", "persons": "Primary_Person", "charges": "Charges", "damages": "Damages",
+            "endorsements": "Endorse", "restrictions": "Restrict"}
+    raw["INPUT_FILENAME"] = {keys[t]: p for t, p in csv_inputs.items()}
+    raw["INPUT_FORMAT"] = "csv"
+    raw["STAGING_PATH"] = str(tmp_path / "stage")
+    config = JobConfig.from_dict(raw)
+    counts = {r.analysis: r.rows_written for r in run_batch(spark, config).collect()}
+    assert (tmp_path / "stage" / "units" / "_SUCCESS").exists()
+    parquet_config = JobConfig.from_dict(_config(small_dir, str(tmp_path / "out_parquet")))
+    assert counts == {r.analysis: r.rows_written for r in run_batch(spark, parquet_config).collect()}
+    for i in range(1, 11):
+        assert same_rows(spark.read.parquet(config.outputs[i]), spark.read.parquet(parquet_config.outputs[i]))
