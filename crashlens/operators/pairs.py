@@ -12,6 +12,9 @@ Each reduction is a hash aggregate with a map-side partial step, so a crash
 holding a large share of all rows collapses to one row per label before it is
 shuffled, and the join then sees at most (labels of A) x (labels of B) rows
 for that crash. The result is exact: no row is dropped, capped or sampled.
+
+When only a per-crash product is wanted (no side carries labels), the sides
+are stacked and grouped once instead: one shuffle in total.
 """
 
 from __future__ import annotations
@@ -48,6 +51,8 @@ def combination_counts(
     reduced sides are small, adaptive execution broadcasts them and the
     anchor is read, joined and partially aggregated in one pipeline.
     """
+    if anchor is None and not any(labels for _, labels in sides):
+        return _stacked_products(sides, keys, name)
     parts = []
     for i, (df, labels) in enumerate(sides):
         if i == anchor:
@@ -64,6 +69,37 @@ def combination_counts(
     return joined.select(*keys, *labels, product.alias(name))
 
 
+def _stacked_products(sides: Sequence[tuple[DataFrame, Sequence[str]]], keys: Sequence[str], name: str) -> DataFrame:
+    """Per-key products of row counts when no side carries labels, in one grouped pass.
+
+    The sides are stacked into one narrow table (the keys plus a 0/1 column
+    per side) and grouped once, so there is a single shuffle instead of one
+    aggregation per side followed by joins.
+    """
+    n = len(sides)
+    stacked = None
+    for i, (df, _) in enumerate(sides):
+        part = df.where(_keys_present(keys)).select(
+            *keys, *[F.lit(1 if j == i else 0).cast("bigint").alias(f"_rows{j}") for j in range(n)]
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    counted = stacked.groupBy(*keys).agg(*[F.sum(f"_rows{j}").alias(f"_rows{j}") for j in range(n)])
+    product = F.col("_rows0")
+    for j in range(1, n):
+        product = product * F.col(f"_rows{j}")
+    present = F.lit(True)
+    for j in range(n):
+        present = present & (F.col(f"_rows{j}") > 0)
+    return counted.where(present).select(*keys, product.alias(name))
+
+
+def _keys_present(keys: Sequence[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def count_combinations_by(
     sides: Sequence[tuple[DataFrame, Sequence[str]]],
     by: Sequence[str],
