@@ -46,17 +46,9 @@ class UnitsStore:
             raise ValueError(f"feed lacks column(s) {missing}")
         return self.table.commit(feed.select(*self.columns), "feed")
 
-    def _live_paths(self) -> list[str]:
-        entries = self.table.entries()
-        start = 0
-        for i, (_, kind, _, _) in enumerate(entries):
-            if kind == "snapshot":
-                start = i
-        return [path for _, _, _, path in entries[start:]]
-
     def current(self) -> DataFrame:
         """One row per vehicle: its row with the greatest load time."""
-        paths = self._live_paths()
+        paths = self.table.since_snapshot()
         if not paths:
             return self.spark.createDataFrame([], ", ".join(f"{c} {column_type(c)}" for c in self.columns))
         return latest_per_key(self.spark.read.parquet(*paths), VEHICLE, "LOAD_TS")

@@ -67,3 +67,12 @@ class VersionedTable:
         """Every committed folder of ``kind`` as one table, or None."""
         paths = self.paths(kind)
         return self.spark.read.format(self.fmt).load(paths) if paths else None
+
+    def since_snapshot(self, snapshot_kind: str = "snapshot") -> list[str]:
+        """Folders from the newest ``snapshot_kind`` commit on, oldest first."""
+        entries = self.entries()
+        start = 0
+        for i, (_, kind, _, _) in enumerate(entries):
+            if kind == snapshot_kind:
+                start = i
+        return [path for _, _, _, path in entries[start:]]

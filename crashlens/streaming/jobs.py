@@ -134,9 +134,38 @@ def start_male_fatal_crashes(
     return _start(passed, "update", commit, checkpoint, "male_fatal_crashes", available_now)
 
 
+def _latest_totals(spark: SparkSession, result: VersionedTable) -> DataFrame | None:
+    paths = result.since_snapshot()
+    if not paths:
+        return None
+    changes = spark.read.parquet(*paths)
+    return changes.groupBy(CRASH).agg(
+        F.max_by("males_killed", "batch_id").cast("bigint").alias("males_killed"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
 def read_male_fatal_crashes(spark: SparkSession, result_root: str) -> DataFrame:
-    """Current answer: per crash, the total from the latest batch that changed it."""
-    changes = VersionedTable(spark, result_root).read_all("changes")
-    if changes is None:
+    """Current answer: per crash, the total from the latest batch that changed it.
+
+    Reads the newest snapshot (see :func:`compact_male_fatal_crashes`) and
+    every batch committed after it.
+    """
+    totals = _latest_totals(spark, VersionedTable(spark, result_root))
+    if totals is None:
         return spark.createDataFrame([], "CRASH_ID BIGINT, males_killed BIGINT")
-    return changes.groupBy(CRASH).agg(F.max_by("males_killed", "batch_id").cast("bigint").alias("males_killed"))
+    return totals.select(CRASH, "males_killed")
+
+
+def compact_male_fatal_crashes(spark: SparkSession, result_root: str) -> str | None:
+    """Fold all committed batches into one snapshot, so reads stay one folder plus recent batches.
+
+    Safe to run while the stream is stopped or between its batches: the
+    snapshot keeps each crash's latest batch number, so batches committed
+    later still win.
+    """
+    result = VersionedTable(spark, result_root)
+    totals = _latest_totals(spark, result)
+    if totals is None:
+        return None
+    return result.commit(totals, "snapshot")

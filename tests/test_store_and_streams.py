@@ -89,6 +89,7 @@ def test_male_fatal_stream_matches_batch_answer(spark, odd_dir, tmp_path):
     for b in batches[:2]:
         b.write.parquet(source, mode="append")
     jobs.start_male_fatal_crashes(spark, source, checkpoint, result, max_files_per_trigger=1).awaitTermination()
+    jobs.compact_male_fatal_crashes(spark, result)
     for b in batches[2:]:
         b.write.parquet(source, mode="append")
     jobs.start_male_fatal_crashes(spark, source, checkpoint, result).awaitTermination()
