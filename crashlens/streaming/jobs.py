@@ -14,6 +14,8 @@ so readers of the result never see a half-written batch.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,18 +36,29 @@ def read_feed(spark: SparkSession, source: str, table: str, fmt: str = "parquet"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider.
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Start streaming queries with RocksDB state unless the session chose a provider.
 
     Per-crash totals grow with the number of crashes and are never evicted
-    (supplements may arrive many months late), so state must live off-heap
-    and on disk rather than in executor memory. The provider is recorded in
-    the checkpoint on the first run; restarts keep whatever was chosen then.
+    (supplements may arrive many months late), so such state must live on
+    local disk rather than in executor memory. A query copies the session's
+    settings when it starts and records the provider in its checkpoint, so the
+    session setting is restored right after the start.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    chosen = current and not current.endswith("HDFSBackedStateStoreProvider")
+    if not chosen:
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if not chosen:
+            if current is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, current)
 
 
 def _start(agg: DataFrame, mode: str, handler, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
@@ -123,7 +136,6 @@ def start_male_fatal_crashes(
     crash's row from its latest batch. Person death counts are 0 or 1, so a
     total never falls back below the threshold once past it.
     """
-    use_rocksdb_state(spark)
     result = VersionedTable(spark, result_root)
     totals = male_deaths_by_crash(read_feed(spark, source, "persons", fmt, max_files_per_trigger))
     passed = totals.where(F.col("males_killed") > more_than)
@@ -131,7 +143,8 @@ def start_male_fatal_crashes(
     def commit(batch: DataFrame, batch_id: int) -> None:
         result.commit(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "changes", tag=batch_id)
 
-    return _start(passed, "update", commit, checkpoint, "male_fatal_crashes", available_now)
+    with rocksdb_state(spark):
+        return _start(passed, "update", commit, checkpoint, "male_fatal_crashes", available_now)
 
 
 def _latest_totals(spark: SparkSession, result: VersionedTable) -> DataFrame | None:

@@ -95,6 +95,8 @@ def test_male_fatal_stream_matches_batch_answer(spark, odd_dir, tmp_path):
     jobs.start_male_fatal_crashes(spark, source, checkpoint, result).awaitTermination()
     got = jobs.read_male_fatal_crashes(spark, result)
     assert as_multiset(rows_of(got)) == as_multiset(rows_of(male_fatal_crashes(persons)))
+    # Per-crash state is kept in RocksDB; the choice is recorded in the checkpoint.
+    assert "RocksDBStateStoreProvider" in (tmp_path / "chk" / "offsets" / "0").read_text()
     # Every written row already passed the threshold.
     changes = VersionedTable(spark, result).read_all("changes")
     assert changes.where(F.col("males_killed") <= 2).count() == 0
