@@ -274,3 +274,9 @@ def crash_extract_validate(spark: SparkSession, folder: str) -> DataFrame:
 
     out = scratch_path(spark, "extract-check")
     return validate_extract(spark, tables_in_folder(spark, folder), f"{out}/quarantine", f"{out}/report")
+
+
+def late_supplements_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from crashlens.plans.feed import late_supplements_by_month as by_month
+
+    return by_month(tables_in_folder(spark, folder))

@@ -13,6 +13,8 @@ config names each input table, one output folder per analysis (numbered 1 to
       Restrict: data/Restrict_use.csv
     INPUT_FORMAT: csv          # optional; else taken from the file extension
     STAGING_PATH: stage/       # optional; where text input is staged as parquet
+    INPUT_OPTIONS: {}          # optional Spark reader options, e.g. {sep: ";"}
+    OUTPUT_OPTIONS: {}         # optional Spark writer options, e.g. {compression: zstd}
     OUTPUT_PATH:
       1: output/1
       ...
@@ -72,6 +74,7 @@ class JobConfig:
     input_format: str = "csv"
     input_options: Mapping[str, str] = field(default_factory=dict)
     staging: str | None = None
+    output_options: Mapping[str, str] = field(default_factory=dict)
 
     @staticmethod
     def from_dict(raw: Mapping) -> JobConfig:
@@ -88,7 +91,13 @@ class JobConfig:
         input_format = str(raw.get("INPUT_FORMAT") or _format_of(inputs)).lower()
         staging = raw.get("STAGING_PATH")
         cfg = JobConfig(
-            inputs, outputs, fmt, input_format, dict(raw.get("INPUT_OPTIONS") or {}), str(staging) if staging else None
+            inputs,
+            outputs,
+            fmt,
+            input_format,
+            {str(k): str(v) for k, v in (raw.get("INPUT_OPTIONS") or {}).items()},
+            str(staging) if staging else None,
+            {str(k): str(v) for k, v in (raw.get("OUTPUT_OPTIONS") or {}).items()},
         )
         cfg.validate()
         return cfg
@@ -214,7 +223,7 @@ def run_batch(spark: SparkSession, config: JobConfig, parallel: int = 1) -> Data
 
     def write(item):
         i, df = item
-        write_result(df, config.outputs[i], config.output_format)
+        write_result(df, config.outputs[i], config.output_format, config.output_options)
 
     if parallel > 1:
         with ThreadPoolExecutor(max_workers=parallel) as pool:

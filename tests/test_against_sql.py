@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens import catalog
-from crashlens.plans import analyses, basics, current_units, rollup, strict
+from crashlens.plans import analyses, basics, current_units, feed, rollup, strict
 from tests.conftest import as_multiset, duck_for, rows_of, sql_rows
 
 EXACT = {
@@ -30,6 +30,7 @@ EXACT = {
         strict.INSURED_SEVERE_NO_PROPERTY_STRICT_SQL,
     ),
     "crash_rollup": (catalog.crash_rollup, rollup.CRASH_ROLLUP_SQL),
+    "late_supplements_by_month": (catalog.late_supplements_by_month, feed.LATE_SUPPLEMENTS_BY_MONTH_SQL),
     "filter_not_in": (catalog.filter_not_in, basics.FILTER_NOT_IN_SQL),
     "filter_not_null": (catalog.filter_not_null, basics.FILTER_NOT_NULL_SQL),
     "drop_null_rows": (catalog.drop_null_rows, basics.DROP_NULL_ROWS_SQL),
