@@ -15,6 +15,7 @@ config names each input table, one output folder per analysis (numbered 1 to
     STAGING_PATH: stage/       # optional; where text input is staged as parquet
     INPUT_OPTIONS: {}          # optional Spark reader options, e.g. {sep: ";"}
     OUTPUT_OPTIONS: {}         # optional Spark writer options, e.g. {compression: zstd}
+    COLUMN_NAMES: {}           # optional delivered name -> name used here, e.g. {VEH_NO: UNIT_NBR}
     OUTPUT_PATH:
       1: output/1
       ...
@@ -75,6 +76,7 @@ class JobConfig:
     input_options: Mapping[str, str] = field(default_factory=dict)
     staging: str | None = None
     output_options: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, str] = field(default_factory=dict)
 
     @staticmethod
     def from_dict(raw: Mapping) -> JobConfig:
@@ -98,6 +100,7 @@ class JobConfig:
             {str(k): str(v) for k, v in (raw.get("INPUT_OPTIONS") or {}).items()},
             str(staging) if staging else None,
             {str(k): str(v) for k, v in (raw.get("OUTPUT_OPTIONS") or {}).items()},
+            {str(k): str(v) for k, v in (raw.get("COLUMN_NAMES") or {}).items()},
         )
         cfg.validate()
         return cfg
@@ -216,7 +219,7 @@ def run_batch(spark: SparkSession, config: JobConfig, parallel: int = 1) -> Data
     submits that many analysis writes at once; Spark runs jobs from several
     threads concurrently and they share the executors.
     """
-    tables = load_tables(spark, config.inputs, config.input_format, config.input_options)
+    tables = load_tables(spark, config.inputs, config.input_format, config.input_options, config.column_names)
     if config.input_format in ("csv", "json"):
         tables = stage_tables(spark, tables, config.staging or scratch_path(spark, "staged-input"))
     plans = [(i, ANALYSES[name](tables)) for i, name in enumerate(analyses.ANALYSIS_ORDER, 1)]

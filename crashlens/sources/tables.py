@@ -146,9 +146,17 @@ def read_table(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     required: Iterable[str] | None = None,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read one crash table by column name, check required columns, type by name."""
+    """Read one crash table by column name, check required columns, type by name.
+
+    ``renames`` maps a delivered column name to the name used here (for
+    example a feed that calls the vehicle number ``VEH_NO`` instead of
+    ``UNIT_NBR``); renamed columns are then checked and typed like the rest.
+    """
     raw = read_raw(spark, path, fmt, options)
+    if renames:
+        raw = raw.withColumnsRenamed({k: v for k, v in renames.items() if k in raw.columns})
     require_columns(raw, table, required)
     return typed_by_name(raw)
 
@@ -158,12 +166,13 @@ def load_tables(
     paths: Mapping[str, str],
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    renames: Mapping[str, str] | None = None,
 ) -> CrashTables:
     """Bind the six tables to their paths; nothing is read until an action runs."""
     missing = [t for t in TABLE_NAMES if t not in paths]
     if missing:
         raise ValueError(f"no input path for table(s) {missing}")
-    return CrashTables(**{t: read_table(spark, paths[t], t, fmt, options) for t in TABLE_NAMES})
+    return CrashTables(**{t: read_table(spark, paths[t], t, fmt, options, renames=renames) for t in TABLE_NAMES})
 
 
 def table_paths(folder: str, fmt: str = "parquet") -> dict[str, str]:

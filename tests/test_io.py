@@ -199,3 +199,24 @@ def test_batch_job_on_csv_input_stages_once_and_matches_parquet(spark, small_dir
     assert counts == {r.analysis: r.rows_written for r in run_batch(spark, parquet_config).collect()}
     for i in range(1, 11):
         assert same_rows(spark.read.parquet(config.outputs[i]), spark.read.parquet(parquet_config.outputs[i]))
+
+
+def test_delivered_column_names_can_be_mapped(spark, small_dir, tmp_path):
+    paths = {}
+    for t in TABLE_NAMES:
+        df = read_one(spark, small_dir, t)
+        if "UNIT_NBR" in df.columns:
+            df = df.withColumnRenamed("UNIT_NBR", "VEH_NO")
+        paths[t] = str(tmp_path / t)
+        write_result(df, paths[t], "csv")
+    tables = load_tables(spark, paths, "csv", renames={"VEH_NO": "UNIT_NBR"})
+    assert dict(tables.units.dtypes)["UNIT_NBR"] == "int"
+    from crashlens.plans import strict
+
+    got = rows_of(strict.licensed_hit_and_run_strict(tables.units, tables.persons, tables.endorsements))
+    plain = load_tables(spark, table_paths(small_dir), "parquet")
+    want = rows_of(strict.licensed_hit_and_run_strict(plain.units, plain.persons, plain.endorsements))
+    assert as_multiset(got) == as_multiset(want)
+    without = load_tables(spark, paths, "csv")
+    with pytest.raises(ValueError, match="UNIT_NBR"):
+        strict.licensed_hit_and_run_strict(without.units, without.persons, without.endorsements)
