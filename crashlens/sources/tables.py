@@ -15,6 +15,7 @@ projection, so it costs no extra pass over the data.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields
 
@@ -111,10 +112,21 @@ def rejected_value_count(raw: DataFrame) -> Column:
     return F.coalesce(F.sum(total), F.lit(0)).cast("bigint")
 
 
-# Schemas of self-describing files already opened in this process, by path.
+# Schemas of self-describing local files already opened in this process.
 # Spark reads a parquet or ORC footer with a small job each time a path is
-# opened without a schema; remembering it makes building a plan job-free.
-_FOOTER_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+# opened without a schema; remembering it, keyed by the path's modification
+# time so a rewritten path is read afresh, makes building a plan job-free.
+_FOOTER_SCHEMAS: dict[tuple[str, str, float], T.StructType] = {}
+
+
+def _local_mtime(path: str) -> float | None:
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path.removeprefix("file://").removeprefix("file:")
+    try:
+        return os.stat(local).st_mtime_ns
+    except OSError:
+        return None
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
@@ -124,14 +136,15 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapp
         reader = reader.options(**CSV_READ_OPTIONS)
     if options:
         reader = reader.options(**options)
-    if fmt in ("parquet", "orc") and not options:
-        known = _FOOTER_SCHEMAS.get((fmt, path))
-        if known is not None:
-            return reader.schema(known).load(path)
-        df = reader.load(path)
-        _FOOTER_SCHEMAS[(fmt, path)] = df.schema
-        return df
-    return reader.load(path)
+    mtime = _local_mtime(path) if fmt in ("parquet", "orc") and not options else None
+    if mtime is None:
+        return reader.load(path)
+    known = _FOOTER_SCHEMAS.get((fmt, path, mtime))
+    if known is not None:
+        return reader.schema(known).load(path)
+    df = reader.load(path)
+    _FOOTER_SCHEMAS[(fmt, path, mtime)] = df.schema
+    return df
 
 
 def forget_schemas() -> None:

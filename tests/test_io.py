@@ -220,3 +220,14 @@ def test_delivered_column_names_can_be_mapped(spark, small_dir, tmp_path):
     without = load_tables(spark, paths, "csv")
     with pytest.raises(ValueError, match="UNIT_NBR"):
         strict.licensed_hit_and_run_strict(without.units, without.persons, without.endorsements)
+
+
+def test_rewritten_parquet_path_is_read_with_its_new_schema(spark, tmp_path):
+    from crashlens.sources.tables import read_raw
+
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(1, "a")], "CRASH_ID BIGINT, X STRING").write.parquet(path)
+    assert read_raw(spark, path).columns == ["CRASH_ID", "X"]
+    assert read_raw(spark, path).columns == ["CRASH_ID", "X"]
+    spark.createDataFrame([(1, "a", 2)], "CRASH_ID BIGINT, X STRING, Y INT").write.mode("overwrite").parquet(path)
+    assert read_raw(spark, path).columns == ["CRASH_ID", "X", "Y"]
