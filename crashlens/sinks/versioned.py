@@ -7,6 +7,10 @@ only after the folder's write has committed, so a stop at any point leaves
 either the old state or the new one, never a half-written table. Nothing is
 ever deleted or overwritten, and a retry never writes into a folder of an
 earlier attempt.
+
+One writer per table: the object keeps the log it has read and its own
+commits in memory, so each commit costs one data write and one log append.
+A new object (after a restart) reads the log afresh.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._known: list[tuple[int, str, int | None, str]] | None = None
 
     @property
     def log_path(self) -> str:
@@ -42,8 +47,10 @@ class VersionedTable:
 
     def entries(self) -> list[tuple[int, str, int | None, str]]:
         """``(seq, kind, tag, path)`` of every commit, oldest first."""
-        # One short row per commit, never data rows, so collecting is bounded.
-        return [(r.seq, r.kind, r.tag, r.path) for r in self.log().orderBy("seq").collect()]
+        if self._known is None:
+            # One short row per commit, never data rows, so collecting is bounded.
+            self._known = [(r.seq, r.kind, r.tag, r.path) for r in self.log().orderBy("seq").collect()]
+        return list(self._known)
 
     def commit(self, df: DataFrame, kind: str = "version", tag: int | None = None) -> str:
         """Write ``df`` as a new immutable folder and log it; returns the folder."""
@@ -53,6 +60,7 @@ class VersionedTable:
         write_result(df, path, self.fmt)
         row = self.spark.createDataFrame([(seq, kind, tag, path)], LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._known = entries + [(seq, kind, tag, path)]
         return path
 
     def paths(self, kind: str | None = None) -> list[str]:
