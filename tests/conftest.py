@@ -71,9 +71,5 @@ def sql_rows(con, sql: str) -> list[tuple]:
     return [tuple(normalise(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
-def sort_key(row: tuple):
-    return tuple((v is None, v if v is not None else 0) if not isinstance(v, str) else (False, v) for v in row)
-
-
 def as_multiset(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((v is None, "" if v is None else v) for v in r))
