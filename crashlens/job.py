@@ -16,6 +16,7 @@ config names each input table, one output folder per analysis (numbered 1 to
     INPUT_OPTIONS: {}          # optional Spark reader options, e.g. {sep: ";"}
     OUTPUT_OPTIONS: {}         # optional Spark writer options, e.g. {compression: zstd}
     COLUMN_NAMES: {}           # optional delivered name -> name used here, e.g. {VEH_NO: UNIT_NBR}
+    BUCKETS: 512               # optional; stage the tables bucketed by CRASH_ID into this many buckets
     OUTPUT_PATH:
       1: output/1
       ...
@@ -35,6 +36,7 @@ from __future__ import annotations
 import argparse
 import json
 import os
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -44,7 +46,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses
-from crashlens.schema import CONFIG_KEYS, TABLE_NAMES
+from crashlens.schema import CONFIG_KEYS, CRASH, TABLE_NAMES
 from crashlens.session import scratch_path
 from crashlens.sinks.writer import SUPPORTED_FORMATS, write_result
 from crashlens.sources.tables import CSV_READ_OPTIONS, CrashTables, load_tables
@@ -77,6 +79,7 @@ class JobConfig:
     staging: str | None = None
     output_options: Mapping[str, str] = field(default_factory=dict)
     column_names: Mapping[str, str] = field(default_factory=dict)
+    buckets: int | None = None
 
     @staticmethod
     def from_dict(raw: Mapping) -> JobConfig:
@@ -101,6 +104,7 @@ class JobConfig:
             str(staging) if staging else None,
             {str(k): str(v) for k, v in (raw.get("OUTPUT_OPTIONS") or {}).items()},
             {str(k): str(v) for k, v in (raw.get("COLUMN_NAMES") or {}).items()},
+            int(raw["BUCKETS"]) if raw.get("BUCKETS") else None,
         )
         cfg.validate()
         return cfg
@@ -211,29 +215,64 @@ def stage_tables(spark: SparkSession, tables: CrashTables, folder: str) -> Crash
     return load_tables(spark, {t: f"{folder}/{t}" for t in TABLE_NAMES}, "parquet")
 
 
+def stage_bucketed(spark: SparkSession, tables: CrashTables, folder: str, buckets: int) -> tuple[CrashTables, list[str]]:
+    """Stage the six tables bucketed and sorted by crash, as session catalog tables.
+
+    Every crash-level join and per-crash aggregate of the analyses then finds
+    its input already partitioned by ``CRASH_ID``: each table is shuffled once
+    here instead of once per analysis. The tables are external (their files
+    stay under ``folder``); the returned names are for dropping the catalog
+    entries when the run ends.
+    """
+    folder = folder.rstrip("/")
+    run = uuid.uuid4().hex[:8]
+    staged, names = {}, []
+    for name, df in tables.items():
+        table = f"crashlens_stage_{run}_{name}"
+        (
+            df.write.format("parquet")
+            .bucketBy(buckets, CRASH)
+            .sortBy(CRASH)
+            .option("path", f"{folder}/{name}")
+            .saveAsTable(table)
+        )
+        names.append(table)
+        staged[name] = spark.table(table)
+    return CrashTables(**staged), names
+
+
 def run_batch(spark: SparkSession, config: JobConfig, parallel: int = 1) -> DataFrame:
     """Load the six tables, write the ten analyses, return ``(analysis, rows_written)``.
 
     Text inputs (CSV, JSON) are first staged as parquet, under ``STAGING_PATH``
-    or a fresh folder in the session's checkpoint folder. ``parallel`` above 1
-    submits that many analysis writes at once; Spark runs jobs from several
-    threads concurrently and they share the executors.
+    or a fresh folder in the session's checkpoint folder. With ``BUCKETS`` set,
+    any input is staged bucketed by crash instead (see :func:`stage_bucketed`).
+    ``parallel`` above 1 submits that many analysis writes at once; Spark runs
+    jobs from several threads concurrently and they share the executors.
     """
     tables = load_tables(spark, config.inputs, config.input_format, config.input_options, config.column_names)
-    if config.input_format in ("csv", "json"):
+    staged_names: list[str] = []
+    if config.buckets:
+        folder = config.staging or scratch_path(spark, "staged-input")
+        tables, staged_names = stage_bucketed(spark, tables, folder, config.buckets)
+    elif config.input_format in ("csv", "json"):
         tables = stage_tables(spark, tables, config.staging or scratch_path(spark, "staged-input"))
-    plans = [(i, ANALYSES[name](tables)) for i, name in enumerate(analyses.ANALYSIS_ORDER, 1)]
-
-    def write(item):
-        i, df = item
-        write_result(df, config.outputs[i], config.output_format, config.output_options)
-
-    if parallel > 1:
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            list(pool.map(write, plans))
-    else:
-        for item in plans:
-            write(item)
+    try:
+        plans = [(i, ANALYSES[name](tables)) for i, name in enumerate(analyses.ANALYSIS_ORDER, 1)]
+
+        def write(item):
+            i, df = item
+            write_result(df, config.outputs[i], config.output_format, config.output_options)
+
+        if parallel > 1:
+            with ThreadPoolExecutor(max_workers=parallel) as pool:
+                list(pool.map(write, plans))
+        else:
+            for item in plans:
+                write(item)
+    finally:
+        for table in staged_names:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
     return stored_row_counts(spark, {i: config.outputs[i] for i, _ in plans}, config.output_format)
 
 

@@ -231,3 +231,36 @@ def test_rewritten_parquet_path_is_read_with_its_new_schema(spark, tmp_path):
     assert read_raw(spark, path).columns == ["CRASH_ID", "X"]
     spark.createDataFrame([(1, "a", 2)], "CRASH_ID BIGINT, X STRING, Y INT").write.mode("overwrite").parquet(path)
     assert read_raw(spark, path).columns == ["CRASH_ID", "X", "Y"]
+
+
+def test_bucketed_staging_gives_the_same_results_with_fewer_shuffles(spark, small_dir, tmp_path):
+    from crashlens.job import stage_bucketed
+    from crashlens.sources.tables import tables_in_folder
+
+    raw = _config(small_dir, str(tmp_path / "out"))
+    raw["BUCKETS"] = 4
+    raw["STAGING_PATH"] = str(tmp_path / "stage")
+    config = JobConfig.from_dict(raw)
+    counts = {r.analysis: r.rows_written for r in run_batch(spark, config).collect()}
+    plain_config = JobConfig.from_dict(_config(small_dir, str(tmp_path / "plain")))
+    assert counts == {r.analysis: r.rows_written for r in run_batch(spark, plain_config).collect()}
+    for i in range(1, 11):
+        assert same_rows(spark.read.parquet(config.outputs[i]), spark.read.parquet(plain_config.outputs[i]))
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("crashlens_stage_")]
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        staged, names = stage_bucketed(spark, tables_in_folder(spark, small_dir), str(tmp_path / "stage2"), 4)
+        plain = tables_in_folder(spark, small_dir)
+
+        def shuffles(t):
+            df = analyses.top_ethnicity_by_body_style(t.units, t.persons)
+            return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+        assert shuffles(staged) < shuffles(plain)
+        for n in names:
+            spark.sql(f"DROP TABLE IF EXISTS {n}")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
