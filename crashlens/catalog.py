@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, basics, strict
+from crashlens.plans import analyses, basics, feed, strict
 from crashlens.plans.current_units import current_units
+from crashlens.plans.quality import validate_extract
 from crashlens.plans.rollup import crash_rollup as rollup_tables
+from crashlens.session import scratch_path
 from crashlens.sources.tables import read_one, tables_in_folder
 
 
@@ -269,14 +271,9 @@ def add_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def crash_extract_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the extract in ``folder``; quarantine and report go to a fresh scratch folder."""
-    from crashlens.plans.quality import validate_extract
-    from crashlens.session import scratch_path
-
     out = scratch_path(spark, "extract-check")
     return validate_extract(spark, tables_in_folder(spark, folder), f"{out}/quarantine", f"{out}/report")
 
 
 def late_supplements_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    from crashlens.plans.feed import late_supplements_by_month as by_month
-
-    return by_month(tables_in_folder(spark, folder))
+    return feed.late_supplements_by_month(tables_in_folder(spark, folder))

@@ -47,7 +47,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import analyses
 from crashlens.schema import CONFIG_KEYS, CRASH, TABLE_NAMES
-from crashlens.session import scratch_path
+from crashlens.session import build_session, scratch_path
 from crashlens.sinks.writer import SUPPORTED_FORMATS, write_result
 from crashlens.sources.tables import CSV_READ_OPTIONS, CrashTables, load_tables
 
@@ -279,10 +279,8 @@ def run_batch(spark: SparkSession, config: JobConfig, parallel: int = 1) -> Data
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run the ten crash analyses and store each result.")
     parser.add_argument("config", nargs="?", default="config.yaml", help="YAML job configuration")
-    parser.add_argument("--parallel", type=int, default=1, help="analyses written at once")
+    parser.add_argument("--parallel", type=int, default=4, help="analyses written at once")
     args = parser.parse_args(argv)
-    from crashlens.session import build_session
-
     config = JobConfig.from_yaml(args.config)
     spark = build_session("crash-analysis")
     spark.sparkContext.setLogLevel("WARN")
