@@ -8,7 +8,6 @@ configuration always wins.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,6 +44,14 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -52,13 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     time, so intermediate tables live only in that shared folder. A local
     session without the setting gets a fresh temporary folder of its own.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if sc is None or not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
     root = tempfile.mkdtemp(prefix="crashlens-")
     sc.setCheckpointDir(root)
@@ -68,17 +76,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    """True when a path names the local file system."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path works with the os module."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.path.abspath(path)
