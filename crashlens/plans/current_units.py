@@ -1,6 +1,6 @@
-"""Current-state vehicle table, merged from a feed with late amendments.
+"""Current-state vehicle (and person) tables, merged from a feed with late amendments.
 
-A vehicle is ``(CRASH_ID, UNIT_NBR)``. The feed re-sends some rows verbatim
+A vehicle is ``(CRASH_ID, UNIT_NBR)``; a person adds ``PRSN_NBR``. The feed re-sends some rows verbatim
 and amends others with a later ``LOAD_TS``; the current state keeps, per
 vehicle, the row with the greatest load time (:func:`latest_per_key`).
 
@@ -27,16 +27,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.latest import latest_per_key
-from crashlens.schema import COLUMNS, VEHICLE, column_type
+from crashlens.schema import COLUMNS, KEY_COLUMNS, VEHICLE, column_type
 from crashlens.sinks.versioned import VersionedTable
 
 
-class UnitsStore:
-    """A current-state vehicle table kept under one folder."""
+class CurrentStateStore:
+    """A current-state table of one crash feed kept under one folder.
 
-    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["units"]):
+    ``keys`` identify a record (a vehicle, a person); the row with the
+    greatest ``order_by`` value wins per key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: tuple[str, ...],
+        columns: tuple[str, ...],
+        order_by: str = "LOAD_TS",
+    ):
         self.spark = spark
+        self.keys = tuple(keys)
         self.columns = tuple(columns)
+        self.order_by = order_by
         self.table = VersionedTable(spark, root)
 
     def merge(self, feed: DataFrame) -> str:
@@ -47,11 +60,11 @@ class UnitsStore:
         return self.table.commit(feed.select(*self.columns), "feed")
 
     def current(self) -> DataFrame:
-        """One row per vehicle: its row with the greatest load time."""
+        """One row per key: its row with the greatest ``order_by`` value."""
         paths = self.table.since_snapshot()
         if not paths:
             return self.spark.createDataFrame([], ", ".join(f"{c} {column_type(c)}" for c in self.columns))
-        return latest_per_key(self.spark.read.parquet(*paths), VEHICLE, "LOAD_TS")
+        return latest_per_key(self.spark.read.parquet(*paths), self.keys, self.order_by)
 
     def compact(self) -> str:
         """Write the current state as a snapshot; later reads start from it."""
@@ -65,6 +78,20 @@ class UnitsStore:
         return latest
 
 
+class UnitsStore(CurrentStateStore):
+    """Current-state vehicles: one row per ``(CRASH_ID, UNIT_NBR)``."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["units"]):
+        super().__init__(spark, root, VEHICLE, columns)
+
+
+class PersonsStore(CurrentStateStore):
+    """Current-state persons: one row per ``(CRASH_ID, UNIT_NBR, PRSN_NBR)``."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["persons"]):
+        super().__init__(spark, root, KEY_COLUMNS["persons"], columns)
+
+
 def current_units(units: DataFrame) -> DataFrame:
     """The current state of a whole vehicle feed at once, without a store."""
     return latest_per_key(units, VEHICLE, "LOAD_TS")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from crashlens.plans.current_units import UnitsStore, current_units
+from crashlens.plans.current_units import PersonsStore, UnitsStore, current_units
+from crashlens.operators.latest import latest_per_key
 from crashlens.plans.quality import extract_report, validate_extract
 from crashlens.sinks.versioned import VersionedTable
 from crashlens.sources.tables import read_one, tables_in_folder
@@ -100,3 +101,15 @@ def test_male_fatal_stream_matches_batch_answer(spark, odd_dir, tmp_path):
     # Every written row already passed the threshold.
     changes = VersionedTable(spark, result).read_all("changes")
     assert changes.where(F.col("males_killed") <= 2).count() == 0
+
+
+def test_persons_store_keeps_latest_person_rows(spark, odd_dir, tmp_path):
+    persons = read_one(spark, odd_dir, "persons")
+    keys = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
+    store = PersonsStore(spark, str(tmp_path / "persons"))
+    halves = F.col("LOAD_TS") < F.lit("2024-01-01").cast("timestamp")
+    store.merge(persons.where(~halves))
+    store.merge(persons.where(halves))
+    store.merge(persons.where(halves))
+    want = as_multiset(rows_of(latest_per_key(persons.where(F.col("LOAD_TS").isNotNull()), keys)))
+    assert as_multiset(rows_of(store.current())) == want
