@@ -1,4 +1,4 @@
-"""Generated small tables: counting before the join equals building the join.
+"""Generated small inputs checked against plain Python: pair counts, rankings, latest rows, text to int.
 
 Each case is a few made-up rows with NULL keys and labels, repeated rows and
 ties; the reduced plans must agree with a brute-force Python count, and the
@@ -89,3 +89,38 @@ def test_latest_per_key_ignores_arrival_order(spark, a, parts):
     for crash, unit, ts, _ in one:
         seen = [r[2] for r in a if r[0] == crash and r[1] == unit and r[2] is not None]
         assert ts == (max(seen) if seen else None)
+
+
+def python_text_to_int(text):
+    if text is None:
+        return None
+    stripped = text.strip(" ")
+    body = stripped[1:] if stripped[:1] in ("+", "-") else stripped
+    if not body or not all("0" <= ch <= "9" for ch in body):
+        return None
+    value = int(stripped)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+- .aZ\t", max_size=12)), max_size=20))
+def test_text_to_int_matches_a_plain_parser(spark, texts):
+    from crashlens.functions.labels import text_to_int
+
+    df = spark.createDataFrame([(t,) for t in texts], "z STRING")
+    got = [r.v for r in df.select(text_to_int("z").alias("v")).collect()]
+    assert got == [python_text_to_int(t) for t in texts]
+
+
+def test_stored_sketches_merge_to_the_direct_estimate(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from crashlens.operators.sketches import approx_distinct_by, distinct_sketches_by, merge_sketches_by
+    from crashlens.sources.tables import read_one
+
+    units = read_one(spark, small_dir, "units")
+    halves = [units.where(F.col("LOAD_TS") < F.lit("2024-01-01").cast("timestamp")), units.where(F.col("LOAD_TS") >= F.lit("2024-01-01").cast("timestamp"))]
+    stored = distinct_sketches_by(halves[0], "VEH_MAKE_ID", "CRASH_ID").unionByName(distinct_sketches_by(halves[1], "VEH_MAKE_ID", "CRASH_ID"))
+    merged = {r.VEH_MAKE_ID: r.estimate for r in merge_sketches_by(stored, "VEH_MAKE_ID").collect()}
+    direct = {r.VEH_MAKE_ID: r.estimate for r in approx_distinct_by(units, "VEH_MAKE_ID", "CRASH_ID").collect()}
+    assert merged == direct
