@@ -111,12 +111,21 @@ def top_non_female_state_strict(persons: DataFrame) -> DataFrame:
     A crash is female-free when none of its persons is labelled exactly
     ``FEMALE``; states NULL and ``NA`` are left out.
     Columns: ``DRVR_LIC_STATE_ID, n``; one row, none if nothing qualifies.
+
+    One grouped pass per crash yields both whether it involved a female and
+    the set of its known states (bounded by the state vocabulary, not by the
+    crash's rows; the partial step runs before the shuffle). Each female-free
+    crash then contributes one row per state, so the per-state count needs no
+    distinct step.
     """
-    female_crashes = persons.where(equals("PRSN_GNDR_ID", "FEMALE")).select(CRASH).distinct()
-    rows = persons.where(differs("DRVR_LIC_STATE_ID", "NA")).select("DRVR_LIC_STATE_ID", CRASH)
-    female_free = rows.join(female_crashes, CRASH, "left_anti")
-    counts = female_free.groupBy("DRVR_LIC_STATE_ID").agg(F.count_distinct(CRASH).alias("n"))
-    return top_k(counts, "n", "DRVR_LIC_STATE_ID", 1)
+    state = "DRVR_LIC_STATE_ID"
+    per_crash = persons.groupBy(CRASH).agg(
+        F.max(equals("PRSN_GNDR_ID", "FEMALE")).alias("_female"),
+        F.collect_set(F.when(differs(state, "NA"), F.col(state))).alias("_states"),
+    )
+    female_free = per_crash.where(~F.coalesce(F.col("_female"), F.lit(False)))
+    counts = female_free.select(F.explode("_states").alias(state)).groupBy(state).agg(F.count(F.lit(1)).alias("n"))
+    return top_k(counts, "n", state, 1)
 
 
 TOP_NON_FEMALE_STATE_STRICT_SQL = """
