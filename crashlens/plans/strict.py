@@ -6,8 +6,9 @@ person, charge or endorsement only to its own vehicle, and count distinct
 crashes where the question asks for crashes. Rows with a NULL ``UNIT_NBR``
 match no vehicle. Known-label rules are stated per function.
 
-Existence tests are semi and anti joins (one output row per input row, never
-multiplied); distinct counts run as two-level aggregations that hash on the
+Existence tests are semi joins (one output row per input row, never
+multiplied) or, where several conditions meet on one key, flags stacked and
+grouped once; distinct counts run as two-level aggregations that hash on the
 (group, crash) pair first, so a ZIP or state holding a large share of all rows
 is spread over many tasks.
 """
@@ -51,7 +52,7 @@ def _require_unit(*tables: DataFrame) -> None:
 
 
 def _vehicles(df: DataFrame) -> DataFrame:
-    return df.where(F.col(UNIT).isNotNull()).select(*VEHICLE)
+    return df.where(F.col(CRASH).isNotNull() & F.col(UNIT).isNotNull()).select(*VEHICLE)
 
 
 def _known_make(units: DataFrame) -> DataFrame:
@@ -87,12 +88,29 @@ def licensed_hit_and_run_strict(units: DataFrame, persons: DataFrame, endorsemen
     """Distinct hit-and-run vehicles whose own driver holds a valid endorsement.
 
     Columns: ``CRASH_ID, UNIT_NBR``; the headline answer is the row count.
+
+    The three conditions are stacked as flags on the vehicle key and grouped
+    once: one shuffle of narrow rows, pre-aggregated per task, instead of a
+    distinct step and two semi joins.
     """
     _require_unit(units, persons, endorsements)
-    hit_and_run = _vehicles(units.where(equals("VEH_HNR_FL", "Y"))).distinct()
+    hit_and_run = _vehicles(units.where(equals("VEH_HNR_FL", "Y")))
     drivers = _vehicles(persons.where(contains("PRSN_TYPE_ID", "DRIVER")))
     valid = _vehicles(endorsements.where(differs("DRVR_LIC_ENDORS_ID", "UNLICENSED")))
-    return hit_and_run.join(drivers, list(VEHICLE), "left_semi").join(valid, list(VEHICLE), "left_semi")
+    return vehicles_in_all([hit_and_run, drivers, valid], list(VEHICLE))
+
+
+def vehicles_in_all(sides: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Distinct ``keys`` present in every one of ``sides``, from one grouped pass."""
+    stacked = None
+    for i, df in enumerate(sides):
+        part = df.select(*keys, *[F.lit(i == j).alias(f"_in{j}") for j in range(len(sides))])
+        stacked = part if stacked is None else stacked.unionByName(part)
+    flags = stacked.groupBy(*keys).agg(*[F.max(f"_in{j}").alias(f"_in{j}") for j in range(len(sides))])
+    everywhere = F.lit(True)
+    for j in range(len(sides)):
+        everywhere = everywhere & F.col(f"_in{j}")
+    return flags.where(everywhere).select(*keys)
 
 
 LICENSED_HIT_AND_RUN_STRICT_SQL = """
@@ -195,14 +213,23 @@ def insured_severe_no_property_strict(units: DataFrame, damages: DataFrame) -> D
     A crash has damaged property when a damages row of it has non-NULL text
     not containing ``NONE``; a crash without damages rows qualifies.
     Columns: ``CRASH_ID``; the headline answer is the row count.
+
+    Qualifying vehicles and property reports are stacked as flags per crash
+    and grouped once, instead of two distinct steps and an anti join.
     """
-    with_property = (
-        damages.where(F.col("DAMAGED_PROPERTY").isNotNull() & ~contains("DAMAGED_PROPERTY", "NONE"))
-        .select(CRASH)
-        .distinct()
+    candidates = units.where(severe_damage() & insured()).select(
+        CRASH, F.lit(True).alias("_candidate"), F.lit(False).alias("_property")
+    )
+    reported = F.col(CRASH).isNotNull() & F.col("DAMAGED_PROPERTY").isNotNull()
+    with_property = damages.where(reported & ~contains("DAMAGED_PROPERTY", "NONE")).select(
+        CRASH, F.lit(False).alias("_candidate"), F.lit(True).alias("_property")
+    )
+    flags = (
+        candidates.unionByName(with_property)
+        .groupBy(CRASH)
+        .agg(F.max("_candidate").alias("_candidate"), F.max("_property").alias("_property"))
     )
-    candidates = units.where(severe_damage() & insured()).select(CRASH).distinct()
-    return candidates.join(with_property, CRASH, "left_anti")
+    return flags.where(F.col("_candidate") & ~F.col("_property")).select(CRASH)
 
 
 INSURED_SEVERE_NO_PROPERTY_STRICT_SQL = """
