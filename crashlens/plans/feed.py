@@ -34,19 +34,28 @@ def utc_month(ts: str) -> F.Column:
 
 
 def late_supplements_by_month(tables: CrashTables | Mapping[str, DataFrame], late_after_days: int = 30) -> DataFrame:
-    """``(table_name, load_month, rows, late_rows)`` over the six tables."""
+    """``(table_name, load_month, rows, late_rows)`` over the six tables.
+
+    The stacked rows carry a one-byte table number rather than the name, so
+    the join shuffle moves the crash, the load time and a byte per record;
+    names are attached to the aggregated rows at the end.
+    """
     stacked = None
-    for name in TABLE_NAMES:
-        part = tables[name].select(F.lit(name).alias("table_name"), CRASH, "LOAD_TS")
+    for i, name in enumerate(TABLE_NAMES):
+        part = tables[name].select(F.lit(i).cast("tinyint").alias("_table"), CRASH, "LOAD_TS")
         stacked = part if stacked is None else stacked.unionByName(part)
     first = stacked.groupBy(CRASH).agg(F.min("LOAD_TS").alias("_first"))
     delay = F.unix_micros("LOAD_TS") - F.unix_micros("_first")
     late = F.coalesce(delay > F.lit(late_after_days * DAY_MICROS), F.lit(False))
-    return (
+    counted = (
         stacked.join(first, CRASH, "left")
-        .groupBy("table_name", utc_month("LOAD_TS").alias("load_month"))
+        .groupBy("_table", utc_month("LOAD_TS").alias("load_month"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(late.cast("bigint")).alias("late_rows"))
     )
+    names = F.array(*[F.lit(n) for n in TABLE_NAMES])
+    return counted.select(
+        F.element_at(names, F.col("_table").cast("int") + 1).alias("table_name"), "load_month", "rows", "late_rows"
+    )
 
 
 LATE_SUPPLEMENTS_BY_MONTH_SQL = """
