@@ -9,8 +9,9 @@ The store is merge-on-read, like a log-structured table:
 * ``merge(feed)`` writes the feed rows as a new immutable folder and then
   appends one row naming it to the store's log (a small parquet table). It
   never rewrites earlier data, so its cost follows the feed, not the store.
-* ``current()`` reads the latest snapshot plus every later feed folder and
-  reduces them to the latest row per vehicle in one grouped pass.
+* ``current()`` reads the latest snapshot plus every later feed folder; only
+  the keys those folders touch are recomputed, the rest of the snapshot
+  passes through where it is read.
 * ``compact()`` writes ``current()`` as a new snapshot and logs it, so later
   reads start from it.
 
@@ -60,11 +61,35 @@ class CurrentStateStore:
         return self.table.commit(feed.select(*self.columns), "feed")
 
     def current(self) -> DataFrame:
-        """One row per key: its row with the greatest ``order_by`` value."""
-        paths = self.table.since_snapshot()
-        if not paths:
+        """One row per key: its row with the greatest ``order_by`` value.
+
+        With a snapshot, only the keys touched by later feed batches are
+        recomputed: the batches are reduced to their latest row per key, the
+        snapshot rows of those keys join that reduction, and all other snapshot
+        rows pass through untouched. When the batches are small next to the
+        snapshot, adaptive execution broadcasts their keys and the snapshot is
+        filtered where it is read, with no shuffle of the snapshot.
+        """
+        entries = self.table.entries()
+        start = max((i for i, (_, kind, _, _) in enumerate(entries) if kind == "snapshot"), default=None)
+        snapshot = entries[start][3] if start is not None else None
+        feeds = [path for _, kind, _, path in entries[(start or 0):] if kind == "feed"]
+        if snapshot is None and not feeds:
             return self.spark.createDataFrame([], ", ".join(f"{c} {column_type(c)}" for c in self.columns))
-        return latest_per_key(self.spark.read.parquet(*paths), self.keys, self.order_by)
+        if snapshot is None:
+            return latest_per_key(self.spark.read.parquet(*feeds), self.keys, self.order_by)
+        base = self.spark.read.parquet(snapshot).select(*self.columns)
+        if not feeds:
+            return base
+        recent = latest_per_key(self.spark.read.parquet(*feeds).select(*self.columns), self.keys, self.order_by)
+        touched = recent.select(*[F.col(k).alias(f"_t_{k}") for k in self.keys])
+        same_key = None
+        for k in self.keys:
+            cond = F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+            same_key = cond if same_key is None else same_key & cond
+        untouched = base.join(touched, same_key, "left_anti")
+        refreshed = latest_per_key(base.join(touched, same_key, "left_semi").unionByName(recent), self.keys, self.order_by)
+        return untouched.unionByName(refreshed)
 
     def compact(self) -> str:
         """Write the current state as a snapshot; later reads start from it."""

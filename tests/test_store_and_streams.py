@@ -26,6 +26,11 @@ def test_store_merge_in_pieces_equals_merge_at_once(spark, odd_dir, tmp_path):
     assert as_multiset(rows_of(store.current())) == pieces
     store.compact()
     assert as_multiset(rows_of(store.snapshot())) == pieces
+    assert as_multiset(rows_of(store.current())) == pieces
+    # Batches after a snapshot: only their keys are recomputed.
+    store.merge(units.where(bucket == 1))
+    store.merge(units.where(bucket == 2))
+    assert as_multiset(rows_of(store.current())) == pieces
     # A new store object on the same folder (a restart) sees the same table.
     again = UnitsStore(spark, str(tmp_path / "store"))
     assert as_multiset(rows_of(again.current())) == pieces
@@ -109,7 +114,21 @@ def test_persons_store_keeps_latest_person_rows(spark, odd_dir, tmp_path):
     store = PersonsStore(spark, str(tmp_path / "persons"))
     halves = F.col("LOAD_TS") < F.lit("2024-01-01").cast("timestamp")
     store.merge(persons.where(~halves))
+    store.compact()
+    # Earlier versions arriving after the snapshot must not replace later ones; NULL unit numbers are keys too.
     store.merge(persons.where(halves))
     store.merge(persons.where(halves))
     want = as_multiset(rows_of(latest_per_key(persons.where(F.col("LOAD_TS").isNotNull()), keys)))
     assert as_multiset(rows_of(store.current())) == want
+
+
+def test_amendments_after_a_snapshot_replace_older_rows(spark, odd_dir, tmp_path):
+    units = read_one(spark, odd_dir, "units")
+    early = F.col("LOAD_TS") < F.lit("2024-01-01").cast("timestamp")
+    store = UnitsStore(spark, str(tmp_path / "store"))
+    store.merge(units.where(early))
+    store.compact()
+    store.merge(units.where(~early))
+    assert as_multiset(rows_of(store.current())) == as_multiset(rows_of(current_units(units)))
+    changed = store.current().join(store.snapshot(), list(store.columns), "left_anti")
+    assert changed.count() > 0
