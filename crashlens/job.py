@@ -181,7 +181,8 @@ def headline_answers(spark: SparkSession, outputs: Mapping[int, str], fmt: str)
 
     # Stored results of the ranked analyses hold at most a few rows each.
     def ranked(i: int, key: str, measure: str, first_only: bool = False):
-        rows = stored(i).orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()).collect()
+        order = [F.col(measure).cast("bigint").desc_nulls_last(), F.col(key).asc_nulls_last()]
+        rows = stored(i).orderBy(*order).collect()
         values = [r[key] for r in rows]
         return (values[0] if values else None) if first_only else values
 

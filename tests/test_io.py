@@ -179,6 +179,9 @@ def test_batch_job_writes_csv_results(spark, small_dir, tmp_path):
     config = JobConfig.from_dict(_config(small_dir, str(tmp_path / "out"), "csv"))
     counts = {r.analysis: r.rows_written for r in run_batch(spark, config).collect()}
     assert counts[2] == analyses.two_wheelers(read_one(spark, small_dir, "units")).count()
+    parquet_config = JobConfig.from_dict(_config(small_dir, str(tmp_path / "out_parquet")))
+    run_batch(spark, parquet_config)
+    assert headline_answers(spark, config.outputs, "csv") == headline_answers(spark, parquet_config.outputs, "parquet")
 
 
 def test_batch_job_on_csv_input_stages_once_and_matches_parquet(spark, small_dir, tmp_path):
