@@ -84,8 +84,10 @@ def keep_listed(df: DataFrame, column: str, listed: DataFrame, listed_column: st
     """Rows whose ``column`` value appears in the small ``listed`` table.
 
     ``listed`` must be bounded by construction (a top-k result); it is
-    broadcast, so the big side is neither shuffled nor multiplied.
+    broadcast, so the big side is neither shuffled nor multiplied. A semi
+    join keeps each row once however often a value is listed, so the list
+    needs no distinct step.
     """
     listed_column = listed_column or column
-    small = listed.select(F.col(listed_column).alias("_listed")).distinct()
+    small = listed.select(F.col(listed_column).alias("_listed"))
     return df.join(F.broadcast(small), F.col(column) == F.col("_listed"), "left_semi")
