@@ -92,3 +92,31 @@ def test_pairs_are_counted_before_the_final_aggregate(spark, small_dir):
     plan = plan_of(catalog.top_ethnicity_by_body_style(spark, small_dir))
     assert "partial_count(1)" in plan
     assert "partial_sum(_pairs" in plan
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_positions_span_many_range_partitions(spark, coalesce):
+    from pyspark.sql import functions as F
+
+    from crashlens.operators.ranking import with_position
+
+    settings = (
+        "spark.sql.adaptive.coalescePartitions.enabled",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+    )
+    old = {k: spark.conf.get(k) for k in settings}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    try:
+        rows = spark.range(3000).select((F.col("id") % 97).alias("n"), F.format_string("k%05d", "id").alias("key"))
+        got = with_position(rows.repartition(7), "n", "key")
+        ranked = got.select("pos", "n", "key").orderBy("pos").collect()
+        assert [r.pos for r in ranked] == list(range(1, 3001))
+        keys = [(r.n, r.key) for r in ranked]
+        assert keys == sorted(keys, key=lambda t: (-t[0], t[1]))
+        assert got.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
