@@ -181,8 +181,12 @@ def headline_answers(spark: SparkSession, outputs: Mapping[int, str], fmt: str)
 
     # Stored results of the ranked analyses hold at most a few rows each.
     def ranked(i: int, key: str, measure: str, first_only: bool = False):
+        df = stored(i)
+        if measure not in df.columns:
+            # An empty result stored as JSON carries no columns to read back.
+            return None if first_only else []
         order = [F.col(measure).cast("bigint").desc_nulls_last(), F.col(key).asc_nulls_last()]
-        rows = stored(i).orderBy(*order).collect()
+        rows = df.orderBy(*order).collect()
         values = [r[key] for r in rows]
         return (values[0] if values else None) if first_only else values
 
@@ -194,10 +198,13 @@ def headline_answers(spark: SparkSession, outputs: Mapping[int, str], fmt: str)
         "top_non_female_state": ranked(5, "DRVR_LIC_STATE_ID", "n", first_only=True),
         "casualty_makes_rank_3_to_5": ranked(6, "VEH_MAKE_ID", "casualties"),
         "top_ethnicity_by_body_style": {
-            r["VEH_BODY_STYL_ID"]: r["PRSN_ETHNICITY_ID"] for r in stored(7).orderBy("VEH_BODY_STYL_ID").collect()
+            r["VEH_BODY_STYL_ID"]: r["PRSN_ETHNICITY_ID"]
+            for r in (stored(7).orderBy("VEH_BODY_STYL_ID").collect() if "VEH_BODY_STYL_ID" in stored(7).columns else [])
         },
         "alcohol_zip_codes": ranked(8, "DRVR_ZIP", "n"),
-        "insured_severe_no_property": stored(9).select("CRASH_ID").distinct().count(),
+        "insured_severe_no_property": (
+            stored(9).select("CRASH_ID").distinct().count() if "CRASH_ID" in stored(9).columns else 0
+        ),
         "speeding_makes": ranked(10, "VEH_MAKE_ID", "n"),
     }
 
