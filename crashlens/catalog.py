@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses, basics, feed, strict
+from crashlens.plans.current_units import casualty_makes_current_state as current_casualty_makes
 from crashlens.plans.current_units import current_units
 from crashlens.plans.quality import validate_extract
 from crashlens.plans.rollup import crash_rollup as rollup_tables
@@ -334,3 +335,8 @@ def crash_extract_validate(spark: SparkSession, folder: str) -> DataFrame:
 def late_supplements_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """``(table_name, load_month, rows, late_rows)`` over the six tables."""
     return feed.late_supplements_by_month(tables_in_folder(spark, folder))
+
+
+def casualty_makes_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes ranked 3 to 5 by casualties over the latest row of each vehicle."""
+    return current_casualty_makes(_t(spark, folder, "units"))

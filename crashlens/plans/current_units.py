@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.latest import latest_per_key
+from crashlens.plans.analyses import casualty_makes_rank_3_to_5
 from crashlens.schema import COLUMNS, KEY_COLUMNS, VEHICLE, column_type
 from crashlens.sinks.versioned import VersionedTable
 
@@ -130,3 +131,29 @@ SELECT CRASH_ID, UNIT_NBR, max(LOAD_TS) AS LOAD_TS FROM units GROUP BY CRASH_ID,
 def keys_with_latest(df: DataFrame) -> DataFrame:
     """``(CRASH_ID, UNIT_NBR, LOAD_TS)`` of a current-state table, for checks."""
     return df.select(*VEHICLE, F.col("LOAD_TS"))
+
+
+def casualty_makes_current_state(units: DataFrame, first: int = 3, last: int = 5) -> DataFrame:
+    """Makes ranked ``first`` to ``last`` by casualties over the current state of each vehicle.
+
+    The raw feed counts an amended vehicle once per version and a re-sent row
+    twice; here each vehicle contributes only its latest row, so the ranking
+    reflects vehicles, not deliveries. Same label and NULL rules as the raw
+    ranking. Columns: ``VEH_MAKE_ID, casualties``.
+    """
+    return casualty_makes_rank_3_to_5(current_units(units), first, last)
+
+
+CASUALTY_MAKES_CURRENT_STATE_SQL = """
+WITH latest AS (
+  SELECT * FROM units
+  QUALIFY row_number() OVER (PARTITION BY CRASH_ID, UNIT_NBR ORDER BY LOAD_TS DESC NULLS LAST,
+    UNIT_DESC_ID DESC NULLS LAST, VEH_PARKED_FL DESC NULLS LAST, VEH_HNR_FL DESC NULLS LAST,
+    VEH_LIC_STATE_ID DESC NULLS LAST, VEH_MOD_YEAR DESC NULLS LAST, VEH_COLOR_ID DESC NULLS LAST,
+    VEH_MAKE_ID DESC NULLS LAST, VEH_BODY_STYL_ID DESC NULLS LAST, TOT_INJRY_CNT DESC NULLS LAST,
+    DEATH_CNT DESC NULLS LAST, CONTRIB_FACTR_1_ID DESC NULLS LAST, CONTRIB_FACTR_2_ID DESC NULLS LAST,
+    VEH_DMAG_SCL_1_ID DESC NULLS LAST, VEH_DMAG_SCL_2_ID DESC NULLS LAST, FIN_RESP_TYPE_ID DESC NULLS LAST) = 1)
+SELECT VEH_MAKE_ID, CAST(sum(CAST(TOT_INJRY_CNT AS BIGINT) + DEATH_CNT) AS BIGINT) AS casualties
+FROM latest WHERE VEH_MAKE_ID <> 'NA'
+GROUP BY VEH_MAKE_ID ORDER BY casualties DESC NULLS LAST, VEH_MAKE_ID LIMIT 3 OFFSET 2
+"""

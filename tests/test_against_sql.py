@@ -78,6 +78,10 @@ RANKED = {
     "top_k": (catalog.top_k, basics.TOP_K_STATES_SQL),
     "top_one": (catalog.top_one, basics.TOP_ONE_SQL),
     "rank_range": (catalog.rank_range, basics.RANK_RANGE_SQL),
+    "casualty_makes_current_state": (
+        catalog.casualty_makes_current_state,
+        current_units.CASUALTY_MAKES_CURRENT_STATE_SQL,
+    ),
 }
 
 APPROX = {
