@@ -124,3 +124,16 @@ def test_stored_sketches_merge_to_the_direct_estimate(spark, small_dir):
     merged = {r.VEH_MAKE_ID: r.estimate for r in merge_sketches_by(stored, "VEH_MAKE_ID").collect()}
     direct = {r.VEH_MAKE_ID: r.estimate for r in approx_distinct_by(units, "VEH_MAKE_ID", "CRASH_ID").collect()}
     assert merged == direct
+
+
+vehicle_rows = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 3)), max_size=10)
+
+
+@SETTINGS
+@given(a=vehicle_rows, b=vehicle_rows, c=vehicle_rows)
+def test_keys_present_in_every_side(spark, a, b, c):
+    from crashlens.plans.strict import vehicles_in_all
+
+    sides = [spark.createDataFrame(rows, "CRASH_ID BIGINT, UNIT_NBR INT") for rows in (a, b, c)]
+    got = sorted(tuple(r) for r in vehicles_in_all(sides, ["CRASH_ID", "UNIT_NBR"]).collect())
+    assert got == sorted(set(a) & set(b) & set(c))
