@@ -47,19 +47,37 @@ class CurrentStateStore:
         keys: tuple[str, ...],
         columns: tuple[str, ...],
         order_by: str = "LOAD_TS",
+        compact_after: int | None = 32,
     ):
         self.spark = spark
         self.keys = tuple(keys)
         self.columns = tuple(columns)
         self.order_by = order_by
+        self.compact_after = compact_after
         self.table = VersionedTable(spark, root)
 
     def merge(self, feed: DataFrame) -> str:
-        """Add a feed batch to the store; returns the folder it was written to."""
+        """Add a feed batch to the store; returns the folder it was written to.
+
+        Once ``compact_after`` feed folders have piled up since the last
+        snapshot, the merge also writes a new snapshot, so reads stay short.
+        """
         missing = [c for c in self.columns if c not in feed.columns]
         if missing:
             raise ValueError(f"feed lacks column(s) {missing}")
-        return self.table.commit(feed.select(*self.columns), "feed")
+        path = self.table.commit(feed.select(*self.columns), "feed")
+        if self.compact_after and self.pending() >= self.compact_after:
+            self.compact()
+        return path
+
+    def pending(self) -> int:
+        """Feed folders committed since the latest snapshot."""
+        return sum(1 for _, kind, _, _ in self._since_snapshot() if kind == "feed")
+
+    def _since_snapshot(self):
+        entries = self.table.entries()
+        start = max((i for i, (_, kind, _, _) in enumerate(entries) if kind == "snapshot"), default=0)
+        return entries[start:]
 
     def current(self) -> DataFrame:
         """One row per key: its row with the greatest ``order_by`` value.
@@ -107,15 +125,19 @@ class CurrentStateStore:
 class UnitsStore(CurrentStateStore):
     """Current-state vehicles: one row per ``(CRASH_ID, UNIT_NBR)``."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["units"]):
-        super().__init__(spark, root, VEHICLE, columns)
+    def __init__(
+        self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["units"], compact_after: int | None = 32
+    ):
+        super().__init__(spark, root, VEHICLE, columns, compact_after=compact_after)
 
 
 class PersonsStore(CurrentStateStore):
     """Current-state persons: one row per ``(CRASH_ID, UNIT_NBR, PRSN_NBR)``."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["persons"]):
-        super().__init__(spark, root, KEY_COLUMNS["persons"], columns)
+    def __init__(
+        self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["persons"], compact_after: int | None = 32
+    ):
+        super().__init__(spark, root, KEY_COLUMNS["persons"], columns, compact_after=compact_after)
 
 
 def current_units(units: DataFrame) -> DataFrame:
