@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import checkpoint_root
+
 
 def rank_order(measure: str, keys: Sequence[str] | str, nulls_last_measure: bool = True) -> list[Column]:
     """Sort expressions: measure descending, then each key ascending, NULLs last."""
@@ -54,7 +56,8 @@ def with_position(df: DataFrame, measure: str, keys: Sequence[str] | str, name:
     plus the sizes of all earlier partitions. Only the per-partition sizes (one
     row per partition) are gathered; the rows themselves never leave their
     tasks, so no single task sees the whole table. The range exchange appears
-    twice in the plan and Spark reuses it, so both uses see the same layout.
+    twice in the plan and Spark reuses it, so both uses see the same layout;
+    a session with exchange reuse switched off gets a checkpoint instead.
     """
     order = rank_order(measure, keys)
     ranged = (
@@ -63,6 +66,11 @@ def with_position(df: DataFrame, measure: str, keys: Sequence[str] | str, name:
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id() - F.col("_part").cast("bigint") * F.lit(1 << 33))
     )
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Without exchange reuse the two uses below could sample different
+        # range bounds; a reliable checkpoint pins one layout for both.
+        checkpoint_root(df.sparkSession)
+        ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

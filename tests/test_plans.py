@@ -120,3 +120,19 @@ def test_positions_span_many_range_partitions(spark, coalesce):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_positions_without_exchange_reuse(spark):
+    from pyspark.sql import functions as F
+
+    from crashlens.operators.ranking import with_position
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(500).select((F.col("id") % 13).alias("n"), F.format_string("k%04d", "id").alias("key"))
+        ranked = with_position(rows.repartition(5), "n", "key").orderBy("pos").collect()
+        assert [r.pos for r in ranked] == list(range(1, 501))
+        keys = [(r.n, r.key) for r in ranked]
+        assert keys == sorted(keys, key=lambda t: (-t[0], t[1]))
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
