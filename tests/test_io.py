@@ -267,3 +267,17 @@ def test_bucketed_staging_gives_the_same_results_with_fewer_shuffles(spark, smal
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("fmt", ["json", "orc"])
+def test_tables_load_from_other_formats(spark, odd_dir, tmp_path, fmt):
+    paths = {}
+    for t in TABLE_NAMES:
+        paths[t] = str(tmp_path / t)
+        write_result(read_one(spark, odd_dir, t), paths[t], fmt)
+    tables = load_tables(spark, paths, fmt)
+    for t in TABLE_NAMES:
+        source = read_one(spark, odd_dir, t)
+        loaded = tables[t].select(*source.columns)
+        assert loaded.schema == source.schema
+        assert same_rows(loaded, source)
