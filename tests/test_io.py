@@ -144,6 +144,14 @@ def test_config_rejects_unsafe_outputs(small_dir, tmp_path):
     no_input = {**raw, "INPUT_FILENAME": {k: v for k, v in raw["INPUT_FILENAME"].items() if k != "Units"}}
     with pytest.raises(ConfigError, match="Units"):
         JobConfig.from_dict(no_input)
+    nested = {**raw, "OUTPUT_PATH": {**raw["OUTPUT_PATH"], 4: raw["OUTPUT_PATH"][3] + "/inner"}}
+    with pytest.raises(ConfigError, match="inside output"):
+        JobConfig.from_dict(nested)
+    staging_over_output = {**raw, "STAGING_PATH": raw["OUTPUT_PATH"][5]}
+    with pytest.raises(ConfigError, match="staging"):
+        JobConfig.from_dict(staging_over_output)
+    with pytest.raises(ConfigError, match="FILE_FORMAT"):
+        JobConfig.from_dict({**raw, "FILE_FORMAT": {"Output": "xlsx"}})
 
 
 def test_batch_job_stores_each_analysis_and_rerun_is_identical(spark, small_dir, tmp_path):
