@@ -127,15 +127,16 @@ def similar_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         docs.mapInArrow(_signatures(width), f"doc_id {kind}, n_shingles bigint, node bigint, first array<bigint>"), "signatures"
     )
     nodes = signatures.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    sets = stored(_candidate_sets(docs, signatures, nodes, width), "sets")
-    postings = stored(_postings(sets), "postings")
-    labels = _link(sets, postings)
-
-    grouped = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("label"))
-    grouped = stored(grouped, "grouped")
-    heads = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    heads = stored(grouped.join(heads, "label").select("node", "component_id"), "heads")
-    return signatures.join(heads, "node", "left").select(
+    found = stored(_candidate_sets(docs, signatures, nodes, width), "sets")
+    # Numbers that rise row by row take far less room in a shuffle than hashes do.
+    sets = found.select(F.col("node").alias("key"), F.col("number").alias("node"), "n", "shingles", "classes")
+    labels = _link(sets, stored(_postings(sets), "postings"))
+
+    linked = stored(sets.join(labels, "node").select(F.col("key").alias("node"), "label").distinct().join(nodes, "node"), "linked")
+    heads = linked.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    linked = linked.join(heads, "label").select("node", "component_id")
+    heads = nodes.join(linked, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return signatures.join(stored(heads, "heads"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
@@ -158,7 +159,7 @@ def _candidate_sets(docs: DataFrame, signatures: DataFrame, nodes: DataFrame, wi
     chosen = stored(chosen.select("node", F.col("doc_id").alias("id")), "chosen")
     texts = docs.join(chosen.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
     sets = texts.mapInArrow(_whole_sets(width), "node bigint, n bigint, shingles array<bigint>, classes array<int>")
-    return sets.where("n > 0").dropDuplicates(["node"])
+    return sets.where("n > 0").withColumn("number", F.monotonically_increasing_id())
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -168,9 +169,10 @@ def _postings(sets: DataFrame) -> DataFrame:
     `weight` sums how many nodes hold each; it is largest for the node that the
     others were copied from.
     """
-    held = sets.select("node", "n", F.explode("shingles").alias("shingle"))
-    often = stored(held.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1"), "often")
-    shared = held.join(often, "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("shared"))
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
+    held = held.withColumn("held", F.count("*").over(Window.partitionBy("shingle"))).where("held > 1")
+    shared = held.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("shared"))
+    shared = shared.join(sets.select("node", "n"), "node")
     alone = F.col("n") - F.size("shared")
     first = shared.withColumn("alone", alone).withColumn("first", F.expr("slice(shared, 1, int(greatest(0, n div 4 + 1 - alone)))"))
     first = first.withColumn("weight", F.expr("aggregate(first, 0L, (total, x) -> total + x.held)"))
