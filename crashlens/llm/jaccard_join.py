@@ -36,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
@@ -45,6 +45,7 @@ from crashlens.llm.words import mix, shingles, slices
 
 WIDTH = 5
 CLASSES = 128
+MAP_BITS = 1 << 26
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -147,6 +148,26 @@ def keep_one_of_each(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return docs.join(others, docs["doc_id"] == F.col("similar_id"), "left_anti")
 
 
+def _maybe_in(ids: DataFrame, column: Column) -> Column:
+    """Whether a value may be among `ids`; true for all that are.
+
+    One bit per hash value in a map of `MAP_BITS` bits, so its size is fixed. It
+    spares most texts the way to a join that decides exactly.
+    """
+    cells = ids.select(F.pmod(F.xxhash64("id"), F.lit(MAP_BITS)).alias("cell"))
+    marked = cells.selectExpr("int(cell div 64) AS word", "shiftleft(1L, int(cell % 64)) AS bit")
+    words = np.zeros(MAP_BITS // 64, dtype=np.int64)
+    table = marked.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    words[table["word"].to_numpy()] = table["bits"].to_numpy()
+
+    @F.arrow_udf("boolean")
+    def marked_in(place: pa.Array) -> pa.Array:
+        at = place.to_numpy()
+        return pa.array((words[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return marked_in(F.pmod(F.xxhash64(column), F.lit(MAP_BITS)))
+
+
 def _candidate_sets(docs: DataFrame, signatures: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Whole sets of the nodes that share enough of their first shingles with others."""
     by_shingle = Window.partitionBy("shingle").orderBy("node")
@@ -157,7 +178,8 @@ def _candidate_sets(docs: DataFrame, signatures: DataFrame, nodes: DataFrame, wi
     enough = F.expr("shared >= 1 + ceil(0.75 * n) div 16")
     chosen = met.where("met").groupBy("node").agg(F.count("*").alias("shared")).join(nodes, "node").where(enough)
     chosen = stored(chosen.select("node", F.col("doc_id").alias("id")), "chosen")
-    texts = docs.join(chosen.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
+    likely = docs.where(_maybe_in(chosen.select("id"), F.col("doc_id")))
+    texts = likely.join(chosen.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
     sets = texts.mapInArrow(_whole_sets(width), "node bigint, n bigint, shingles array<bigint>, classes array<int>")
     return sets.where("n > 0").withColumn("number", F.monotonically_increasing_id())
 
@@ -194,15 +216,17 @@ def _pairs(x: DataFrame, y: DataFrame, but: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough."""
-    for column, test in (
-        ("classes", "7 * aggregate(zip_with(u, v, (p, q) -> least(p, q)), 0L, (s, z) -> s + z) >= 3 * (m + n)"),
-        ("shingles", "7 * size(array_intersect(u, v)) >= 3 * (m + n)"),
-    ):
-        left = sets.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col(column).alias("u"))
-        right = sets.select(F.col("node").alias("b"), "n", F.col(column).alias("v"))
-        pairs = pairs.join(left, "a").join(right, "b").where(test).select("a", "b")
-    return pairs
+    """The pairs whose sets are similar enough.
+
+    Sets are looked up once for both ends of all pairs; only those of candidates move on.
+    """
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    held = F.struct("node", "n", "classes", "shingles")
+    both = ends.join(sets, "node").groupBy("a", "b").agg(F.min_by(held, "node").alias("u"), F.max_by(held, "node").alias("v"))
+    bound = F.expr("aggregate(zip_with(u.classes, v.classes, (p, q) -> least(p, q)), 0L, (s, z) -> s + z)")
+    needed = 3 * (F.col("u.n") + F.col("v.n"))
+    overlap = F.when(7 * bound >= needed, F.size(F.array_intersect("u.shingles", "v.shingles"))).otherwise(0)
+    return both.where(7 * overlap >= needed).select("a", "b")
 
 
 def _link(sets: DataFrame, postings: DataFrame) -> DataFrame:
