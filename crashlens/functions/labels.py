@@ -106,4 +106,4 @@ def text_to_int(c: str | Column) -> Column:
     fails the job.
     """
     trimmed = F.trim(col(c))
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int"))
+    return F.when(trimmed.rlike(r"\A[+-]?[0-9]+\z"), trimmed.try_cast("int"))

@@ -126,6 +126,9 @@ class JobConfig:
             if p in seen:
                 raise ConfigError(f"analyses {seen[p]} and {i} share output path {self.outputs[i]!r}")
             seen[p] = i
+        for table, src in self.inputs.items():
+            if self.staging and (_inside(_norm(src), _norm(self.staging)) or _inside(_norm(self.staging), _norm(src))):
+                raise ConfigError(f"the staging path {self.staging!r} overlaps input {src!r} of table {table}")
         for i, p in outs.items():
             for j, q in outs.items():
                 if i != j and _inside(q, p):
@@ -157,7 +160,8 @@ def _inside(child: str, parent: str) -> bool:
 def _stored(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_READ_OPTIONS)
+        # Quoted text may hold line breaks.
+        reader = reader.options(**CSV_READ_OPTIONS).option("multiLine", "true")
     return reader.load(path)
 
 
@@ -223,20 +227,21 @@ def stage_tables(spark: SparkSession, tables: CrashTables, folder: str) -> Crash
     return load_tables(spark, {t: f"{folder}/{t}" for t in TABLE_NAMES}, "parquet")
 
 
-def stage_bucketed(spark: SparkSession, tables: CrashTables, folder: str, buckets: int) -> tuple[CrashTables, list[str]]:
+def stage_bucketed(spark: SparkSession, tables: CrashTables, folder: str, buckets: int, names: list[str]) -> CrashTables:
     """Stage the six tables bucketed and sorted by crash, as session catalog tables.
 
     Every crash-level join and per-crash aggregate of the analyses then finds
     its input already partitioned by ``CRASH_ID``: each table is shuffled once
     here instead of once per analysis. The tables are external (their files
-    stay under ``folder``); the returned names are for dropping the catalog
-    entries when the run ends.
+    stay under ``folder``); each name is added to ``names`` before its table is
+    written, for dropping the catalog entries however the run ends.
     """
     folder = folder.rstrip("/")
     run = uuid.uuid4().hex[:8]
-    staged, names = {}, []
+    staged = {}
     for name, df in tables.items():
         table = f"crashlens_stage_{run}_{name}"
+        names.append(table)
         (
             df.write.format("parquet")
             .bucketBy(buckets, CRASH)
@@ -244,28 +249,27 @@ def stage_bucketed(spark: SparkSession, tables: CrashTables, folder: str, bucket
             .option("path", f"{folder}/{name}")
             .saveAsTable(table)
         )
-        names.append(table)
         staged[name] = spark.table(table)
-    return CrashTables(**staged), names
+    return CrashTables(**staged)
 
 
 def run_batch(spark: SparkSession, config: JobConfig, parallel: int = 1) -> DataFrame:
     """Load the six tables, write the ten analyses, return ``(analysis, rows_written)``.
 
-    Text inputs (CSV, JSON) are first staged as parquet, under ``STAGING_PATH``
-    or a fresh folder in the session's checkpoint folder. With ``BUCKETS`` set,
+    Text inputs (CSV, JSON) are first staged as parquet, in a fresh folder under
+    ``STAGING_PATH`` or the session's checkpoint folder. With ``BUCKETS`` set,
     any input is staged bucketed by crash instead (see :func:`stage_bucketed`).
     ``parallel`` above 1 submits that many analysis writes at once; Spark runs
     jobs from several threads concurrently and they share the executors.
     """
     tables = load_tables(spark, config.inputs, config.input_format, config.input_options, config.column_names)
     staged_names: list[str] = []
-    if config.buckets:
-        folder = config.staging or scratch_path(spark, "staged-input")
-        tables, staged_names = stage_bucketed(spark, tables, folder, config.buckets)
-    elif config.input_format in ("csv", "json"):
-        tables = stage_tables(spark, tables, config.staging or scratch_path(spark, "staged-input"))
+    staging = f"{config.staging.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if config.staging else scratch_path(spark, "staged-input")
     try:
+        if config.buckets:
+            tables = stage_bucketed(spark, tables, staging, config.buckets, staged_names)
+        elif config.input_format in ("csv", "json"):
+            tables = stage_tables(spark, tables, staging)
         plans = [(i, ANALYSES[name](tables)) for i, name in enumerate(analyses.ANALYSIS_ORDER, 1)]
 
         def write(item):

@@ -47,28 +47,22 @@ class CurrentStateStore:
         keys: tuple[str, ...],
         columns: tuple[str, ...],
         order_by: str = "LOAD_TS",
-        compact_after: int | None = 32,
     ):
         self.spark = spark
         self.keys = tuple(keys)
         self.columns = tuple(columns)
         self.order_by = order_by
-        self.compact_after = compact_after
         self.table = VersionedTable(spark, root)
 
     def merge(self, feed: DataFrame) -> str:
         """Add a feed batch to the store; returns the folder it was written to.
 
-        Once ``compact_after`` feed folders have piled up since the last
-        snapshot, the merge also writes a new snapshot, so reads stay short.
+        The cost follows the feed. Run :meth:`compact` on a schedule of its own to keep reads short.
         """
         missing = [c for c in self.columns if c not in feed.columns]
         if missing:
             raise ValueError(f"feed lacks column(s) {missing}")
-        path = self.table.commit(feed.select(*self.columns), "feed")
-        if self.compact_after and self.pending() >= self.compact_after:
-            self.compact()
-        return path
+        return self.table.commit(feed.select(*self.columns), "feed")
 
     def pending(self) -> int:
         """Feed folders committed since the latest snapshot."""
@@ -125,19 +119,15 @@ class CurrentStateStore:
 class UnitsStore(CurrentStateStore):
     """Current-state vehicles: one row per ``(CRASH_ID, UNIT_NBR)``."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["units"], compact_after: int | None = 32
-    ):
-        super().__init__(spark, root, VEHICLE, columns, compact_after=compact_after)
+    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["units"]):
+        super().__init__(spark, root, VEHICLE, columns)
 
 
 class PersonsStore(CurrentStateStore):
     """Current-state persons: one row per ``(CRASH_ID, UNIT_NBR, PRSN_NBR)``."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["persons"], compact_after: int | None = 32
-    ):
-        super().__init__(spark, root, KEY_COLUMNS["persons"], columns, compact_after=compact_after)
+    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["persons"]):
+        super().__init__(spark, root, KEY_COLUMNS["persons"], columns)
 
 
 def current_units(units: DataFrame) -> DataFrame:
@@ -163,18 +153,15 @@ def casualty_makes_current_state(units: DataFrame, first: int = 3, last: int = 5
     reflects vehicles, not deliveries. Same label and NULL rules as the raw
     ranking. Columns: ``VEH_MAKE_ID, casualties``.
     """
-    return casualty_makes_rank_3_to_5(current_units(units), first, last)
+    needed = units.select(*VEHICLE, "LOAD_TS", "VEH_MAKE_ID", "TOT_INJRY_CNT", "DEATH_CNT")
+    return casualty_makes_rank_3_to_5(current_units(needed), first, last)
 
 
 CASUALTY_MAKES_CURRENT_STATE_SQL = """
 WITH latest AS (
   SELECT * FROM units
   QUALIFY row_number() OVER (PARTITION BY CRASH_ID, UNIT_NBR ORDER BY LOAD_TS DESC NULLS LAST,
-    UNIT_DESC_ID DESC NULLS LAST, VEH_PARKED_FL DESC NULLS LAST, VEH_HNR_FL DESC NULLS LAST,
-    VEH_LIC_STATE_ID DESC NULLS LAST, VEH_MOD_YEAR DESC NULLS LAST, VEH_COLOR_ID DESC NULLS LAST,
-    VEH_MAKE_ID DESC NULLS LAST, VEH_BODY_STYL_ID DESC NULLS LAST, TOT_INJRY_CNT DESC NULLS LAST,
-    DEATH_CNT DESC NULLS LAST, CONTRIB_FACTR_1_ID DESC NULLS LAST, CONTRIB_FACTR_2_ID DESC NULLS LAST,
-    VEH_DMAG_SCL_1_ID DESC NULLS LAST, VEH_DMAG_SCL_2_ID DESC NULLS LAST, FIN_RESP_TYPE_ID DESC NULLS LAST) = 1)
+    VEH_MAKE_ID DESC NULLS LAST, TOT_INJRY_CNT DESC NULLS LAST, DEATH_CNT DESC NULLS LAST) = 1)
 SELECT VEH_MAKE_ID, CAST(sum(CAST(TOT_INJRY_CNT AS BIGINT) + DEATH_CNT) AS BIGINT) AS casualties
 FROM latest WHERE VEH_MAKE_ID <> 'NA'
 GROUP BY VEH_MAKE_ID ORDER BY casualties DESC NULLS LAST, VEH_MAKE_ID LIMIT 3 OFFSET 2

@@ -44,13 +44,15 @@ def late_supplements_by_month(tables: CrashTables | Mapping[str, DataFrame], lat
     for i, name in enumerate(TABLE_NAMES):
         part = tables[name].select(F.lit(i).cast("tinyint").alias("_table"), CRASH, "LOAD_TS")
         stacked = part if stacked is None else stacked.unionByName(part)
+    # A crash with very many records is reduced to its load times before any row is joined.
+    stacked = stacked.groupBy("_table", CRASH, "LOAD_TS").agg(F.count(F.lit(1)).alias("_rows"))
     first = stacked.groupBy(CRASH).agg(F.min("LOAD_TS").alias("_first"))
     delay = F.unix_micros("LOAD_TS") - F.unix_micros("_first")
     late = F.coalesce(delay > F.lit(late_after_days * DAY_MICROS), F.lit(False))
     counted = (
         stacked.join(first, CRASH, "left")
         .groupBy("_table", utc_month("LOAD_TS").alias("load_month"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(late.cast("bigint")).alias("late_rows"))
+        .agg(F.sum("_rows").alias("rows"), F.sum(F.col("_rows") * late.cast("bigint")).alias("late_rows"))
     )
     names = F.array(*[F.lit(n) for n in TABLE_NAMES])
     return counted.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -28,13 +29,21 @@ def build_session(app_name: str = "crashlens", master: str | None = None, conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    given = submitted_conf()
+    defaults = {key: value for key, value in DEFAULT_CONF.items() if not given.contains(key)}
+    for key, value in {**defaults, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_defaults(spark)
     return spark
 
 
+def submitted_conf() -> SparkConf:
+    """What spark-submit and the cluster's files have set; known once the JVM runs."""
+    SparkContext._ensure_initialized()
+    return SparkConf()
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Set the runtime defaults that the session leaves unset."""
     for key, value in DEFAULT_CONF.items():

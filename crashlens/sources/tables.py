@@ -15,7 +15,6 @@ projection, so it costs no extra pass over the data.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields
 
@@ -112,23 +111,6 @@ def rejected_value_count(raw: DataFrame) -> Column:
     return F.coalesce(F.sum(total), F.lit(0)).cast("bigint")
 
 
-# Schemas of self-describing local files already opened in this process.
-# Spark reads a parquet or ORC footer with a small job each time a path is
-# opened without a schema; remembering it, keyed by the path's modification
-# time so a rewritten path is read afresh, makes building a plan job-free.
-_FOOTER_SCHEMAS: dict[tuple[str, str, float], T.StructType] = {}
-
-
-def _local_mtime(path: str) -> float | None:
-    if "://" in path and not path.startswith("file:"):
-        return None
-    local = path.removeprefix("file://").removeprefix("file:")
-    try:
-        return os.stat(local).st_mtime_ns
-    except OSError:
-        return None
-
-
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
     """Read one table as delivered; CSV comes in as text with a header."""
     reader = spark.read.format(fmt)
@@ -136,20 +118,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapp
         reader = reader.options(**CSV_READ_OPTIONS)
     if options:
         reader = reader.options(**options)
-    mtime = _local_mtime(path) if fmt in ("parquet", "orc") and not options else None
-    if mtime is None:
-        return reader.load(path)
-    known = _FOOTER_SCHEMAS.get((fmt, path, mtime))
-    if known is not None:
-        return reader.schema(known).load(path)
-    df = reader.load(path)
-    _FOOTER_SCHEMAS[(fmt, path, mtime)] = df.schema
-    return df
-
-
-def forget_schemas() -> None:
-    """Drop remembered file schemas, e.g. after files were replaced in place."""
-    _FOOTER_SCHEMAS.clear()
+    return reader.load(path)
 
 
 def read_table(
@@ -204,11 +173,6 @@ def read_one(spark: SparkSession, folder: str, table: str, fmt: str = "parquet")
     return read_table(spark, f"{folder.rstrip('/')}/{table}.{fmt}", table, fmt)
 
 
-def canonical_columns(table: str) -> tuple[str, ...]:
-    """Delivery-order column list of a table."""
-    return COLUMNS[table]
-
-
 def strict_crash_id(raw: DataFrame) -> Column:
     """``CRASH_ID`` as BIGINT, stopping the job at the first value that does not cast."""
     return _typed(CRASH, raw.schema[CRASH].dataType)
@@ -233,10 +197,10 @@ def load_report(
         parts.append(
             raw.agg(
                 F.lit(t).alias("table_name"),
-                F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                # Counting the checked values keeps the check in the plan.
+                (F.count(strict_crash_id(raw)) + F.count(F.when(F.col(CRASH).isNull(), 1))).alias("row_count"),
                 rejected_value_count(raw).alias("rejected_values"),
-                F.count(strict_crash_id(raw)).alias("_crash_ids"),
-            ).drop("_crash_ids")
+            )
         )
     out = parts[0]
     for p in parts[1:]:

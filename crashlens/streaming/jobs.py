@@ -27,6 +27,8 @@ from crashlens.sinks.versioned import VersionedTable
 
 def read_feed(spark: SparkSession, source: str, table: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of files landing in ``source``, typed as ``table``."""
+    if fmt not in ("parquet", "orc", "json"):
+        raise ValueError(f"a feed of {fmt!r} files has no column names to bind by; use parquet, orc or json")
     reader = spark.readStream.schema(ddl(table)).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -126,7 +128,6 @@ def start_male_fatal_crashes(
     fmt: str = "parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    compact_after: int | None = 32,
 ) -> StreamingQuery:
     """Maintain the crashes with more than ``more_than`` males killed.
 
@@ -135,9 +136,8 @@ def start_male_fatal_crashes(
     are written, so a crash leaves no trace before it passes. Each batch's
     rows are committed with the batch number; the current answer is each
     crash's row from its latest batch. Person death counts are 0 or 1, so a
-    total never falls back below the threshold once past it. After
-    ``compact_after`` batches since the last snapshot, a batch also folds
-    them into a new snapshot.
+    total never falls back below the threshold once past it. Fold
+    old batches into a snapshot with :func:`compact_male_fatal_crashes`.
     """
     result = VersionedTable(spark, result_root)
     totals = male_deaths_by_crash(read_feed(spark, source, "persons", fmt, max_files_per_trigger))
@@ -145,20 +145,11 @@ def start_male_fatal_crashes(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         result.commit(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "changes", tag=batch_id)
-        pending = sum(1 for _, kind, _, _ in _since_snapshot(result) if kind == "changes")
-        if compact_after and pending >= compact_after:
-            _compact(spark, result)
 
     with rocksdb_state(spark):
         return _start(passed, "update", commit, checkpoint, "male_fatal_crashes", available_now)
 
 
-def _since_snapshot(result: VersionedTable):
-    entries = result.entries()
-    start = max((i for i, (_, kind, _, _) in enumerate(entries) if kind == "snapshot"), default=0)
-    return entries[start:]
-
-
 def _latest_totals(spark: SparkSession, result: VersionedTable) -> DataFrame | None:
     paths = result.since_snapshot()
     if not paths:
@@ -185,14 +176,10 @@ def read_male_fatal_crashes(spark: SparkSession, result_root: str) -> DataFrame:
 def compact_male_fatal_crashes(spark: SparkSession, result_root: str) -> str | None:
     """Fold all committed batches into one snapshot, so reads stay one folder plus recent batches.
 
-    Run it while the stream is stopped; a running stream compacts by itself
-    (see ``compact_after``). The snapshot keeps each crash's latest batch
+    Run it while the stream is stopped. The snapshot keeps each crash's latest batch
     number, so batches committed later still win.
     """
-    return _compact(spark, VersionedTable(spark, result_root))
-
-
-def _compact(spark: SparkSession, result: VersionedTable) -> str | None:
+    result = VersionedTable(spark, result_root)
     totals = _latest_totals(spark, result)
     if totals is None:
         return None

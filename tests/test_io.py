@@ -205,7 +205,7 @@ def test_batch_job_on_csv_input_stages_once_and_matches_parquet(spark, small_dir
     raw["STAGING_PATH"] = str(tmp_path / "stage")
     config = JobConfig.from_dict(raw)
     counts = {r.analysis: r.rows_written for r in run_batch(spark, config).collect()}
-    assert (tmp_path / "stage" / "units" / "_SUCCESS").exists()
+    assert len(list((tmp_path / "stage" ).glob("run-*/units/_SUCCESS"))) == 1
     parquet_config = JobConfig.from_dict(_config(small_dir, str(tmp_path / "out_parquet")))
     assert counts == {r.analysis: r.rows_written for r in run_batch(spark, parquet_config).collect()}
     for i in range(1, 11):
@@ -253,6 +253,7 @@ def test_bucketed_staging_gives_the_same_results_with_fewer_shuffles(spark, smal
     raw["STAGING_PATH"] = str(tmp_path / "stage")
     config = JobConfig.from_dict(raw)
     counts = {r.analysis: r.rows_written for r in run_batch(spark, config).collect()}
+    assert counts == {r.analysis: r.rows_written for r in run_batch(spark, config).collect()}, "a rerun"
     plain_config = JobConfig.from_dict(_config(small_dir, str(tmp_path / "plain")))
     assert counts == {r.analysis: r.rows_written for r in run_batch(spark, plain_config).collect()}
     for i in range(1, 11):
@@ -262,7 +263,8 @@ def test_bucketed_staging_gives_the_same_results_with_fewer_shuffles(spark, smal
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        staged, names = stage_bucketed(spark, tables_in_folder(spark, small_dir), str(tmp_path / "stage2"), 4)
+        names = []
+        staged = stage_bucketed(spark, tables_in_folder(spark, small_dir), str(tmp_path / "stage2"), 4, names)
         plain = tables_in_folder(spark, small_dir)
 
         def shuffles(t):
@@ -289,3 +291,30 @@ def test_tables_load_from_other_formats(spark, odd_dir, tmp_path, fmt):
         loaded = tables[t].select(*source.columns)
         assert loaded.schema == source.schema
         assert same_rows(loaded, source)
+
+
+def test_staging_over_an_input_is_refused(small_dir, tmp_path):
+    raw = _config(small_dir, str(tmp_path / "out"))
+    for path in (small_dir, f"{small_dir}/units.parquet", f"{small_dir}/units.parquet/deeper"):
+        with pytest.raises(ConfigError):
+            JobConfig.from_dict({**raw, "STAGING_PATH": path})
+
+
+def test_load_report_fails_on_a_bad_crash_id(spark, small_dir, tmp_path):
+    paths = {}
+    for t in TABLE_NAMES:
+        paths[t] = str(tmp_path / t)
+        df = read_one(spark, small_dir, t)
+        if t == "damages":  # corrupted on purpose
+            df = df.withColumn("CRASH_ID", F.when(F.col("CRASH_ID") % 2 == 0, F.lit("oops")).otherwise(F.col("CRASH_ID").cast("string")))
+        write_result(df, paths[t], "csv")
+    with pytest.raises(Exception, match="CRASH_ID does not cast"):
+        load_report(spark, paths).collect()
+
+
+def test_csv_results_with_line_breaks_are_counted_once(spark, tmp_path):
+    from crashlens.job import stored_row_counts
+
+    df = spark.createDataFrame([(1, "one\nline"), (2, "two")], "CRASH_ID BIGINT, DAMAGED_PROPERTY STRING")
+    write_result(df, str(tmp_path / "out"), "csv")
+    assert stored_row_counts(spark, {9: str(tmp_path / "out")}, "csv").first().rows_written == 2

@@ -97,3 +97,10 @@ def test_except_distinct_treats_null_make_as_a_value(spark):
     )
     assert values(basics.except_distinct(units), "VEH_MAKE_ID") == ["B", "C"]
     assert values(basics.set_difference(units.select("VEH_MAKE_ID"), units.where(F.col("DEATH_CNT") > 0).select("VEH_MAKE_ID")), "VEH_MAKE_ID") == ["B", "C"]
+
+
+def test_text_with_a_line_break_is_no_integer(spark):
+    from crashlens.functions.labels import text_to_int
+
+    rows = spark.createDataFrame([("123\n",), ("123",), (" -7 ",)], "t string")
+    assert [r[0] for r in rows.select(text_to_int("t")).collect()] == [None, 123, -7]

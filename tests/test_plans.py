@@ -8,6 +8,7 @@ import io
 import pytest
 
 from crashlens import catalog
+from crashlens.schema import TABLE_NAMES
 from crashlens.plans import basics
 
 NAMED = [
@@ -49,13 +50,12 @@ def test_plan_stays_in_the_jvm_without_cartesian_products(spark, small_dir, name
 
 
 @pytest.mark.parametrize("name", NAMED)
-def test_building_a_query_starts_no_job(spark, small_dir, name):
-    getattr(catalog, name)(spark, small_dir)
+def test_building_a_query_only_reads_footers(spark, small_dir, name):
     tracker = spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup("build-check", "building only")
+    spark.sparkContext.setJobGroup(f"build-{name}", "building only")
     try:
         getattr(catalog, name)(spark, small_dir)
-        assert tracker.getJobIdsForGroup("build-check") == []
+        assert len(tracker.getJobIdsForGroup(f"build-{name}")) <= len(TABLE_NAMES)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 

@@ -135,26 +135,28 @@ def test_amendments_after_a_snapshot_replace_older_rows(spark, odd_dir, tmp_path
     assert changed.count() > 0
 
 
-def test_store_compacts_itself_after_enough_batches(spark, small_dir, tmp_path):
+def test_merging_never_rewrites_the_store(spark, small_dir, tmp_path):
     units = read_one(spark, small_dir, "units")
     bucket = F.pmod(F.col("CRASH_ID"), F.lit(3))
-    store = UnitsStore(spark, str(tmp_path / "store"), compact_after=2)
+    store = UnitsStore(spark, str(tmp_path / "store"))
     store.merge(units.where(bucket == 0))
     assert store.pending() == 1
     store.merge(units.where(bucket == 1))
+    assert store.pending() == 2
+    store.compact()
     assert store.pending() == 0
     store.merge(units.where(bucket == 2))
     assert store.pending() == 1
     assert as_multiset(rows_of(store.current())) == as_multiset(rows_of(current_units(units)))
 
 
-def test_male_fatal_stream_compacts_itself(spark, odd_dir, tmp_path):
+def test_male_fatal_answer_survives_compaction(spark, odd_dir, tmp_path):
     persons, batches = _feed(spark, odd_dir, "persons")
     source, checkpoint, result = (str(tmp_path / n) for n in ("src", "chk", "out"))
     for b in batches:
         b.write.parquet(source, mode="append")
-    jobs.start_male_fatal_crashes(spark, source, checkpoint, result, max_files_per_trigger=1, compact_after=2).awaitTermination()
-    kinds = [kind for _, kind, _, _ in VersionedTable(spark, result).entries()]
-    assert "snapshot" in kinds
+    jobs.start_male_fatal_crashes(spark, source, checkpoint, result, max_files_per_trigger=1).awaitTermination()
+    assert "snapshot" not in [kind for _, kind, _, _ in VersionedTable(spark, result).entries()]
+    jobs.compact_male_fatal_crashes(spark, result)
     got = jobs.read_male_fatal_crashes(spark, result)
     assert as_multiset(rows_of(got)) == as_multiset(rows_of(male_fatal_crashes(persons)))
