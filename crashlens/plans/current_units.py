@@ -129,6 +129,16 @@ class PersonsStore(CurrentStateStore):
     def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["persons"]):
         super().__init__(spark, root, KEY_COLUMNS["persons"], columns)
 
+    def merge(self, feed: DataFrame) -> str:
+        """Add a feed batch; rows without a vehicle number identify no person and are set aside."""
+        unnamed = F.col("UNIT_NBR").isNull()
+        self.table.commit(feed.where(unnamed).select(*self.columns), "quarantine")
+        return super().merge(feed.where(~unnamed))
+
+    def quarantined(self) -> DataFrame:
+        """The rows set aside so far, each once however often it was merged."""
+        return self.spark.read.parquet(*self.table.paths("quarantine")).distinct()
+
 
 def current_units(units: DataFrame) -> DataFrame:
     """The current state of a whole vehicle feed at once, without a store."""

@@ -116,10 +116,10 @@ def test_persons_store_keeps_latest_person_rows(spark, odd_dir, tmp_path):
     halves = F.col("LOAD_TS") < F.lit("2024-01-01").cast("timestamp")
     store.merge(persons.where(~halves))
     store.compact()
-    # Earlier versions arriving after the snapshot must not replace later ones; NULL unit numbers are keys too.
+    # Earlier versions arriving after the snapshot must not replace later ones; rows without a unit number are no persons.
     store.merge(persons.where(halves))
     store.merge(persons.where(halves))
-    want = as_multiset(rows_of(latest_per_key(persons.where(F.col("LOAD_TS").isNotNull()), keys)))
+    want = as_multiset(rows_of(latest_per_key(persons.where("LOAD_TS IS NOT NULL AND UNIT_NBR IS NOT NULL"), keys)))
     assert as_multiset(rows_of(store.current())) == want
 
 
@@ -160,3 +160,17 @@ def test_male_fatal_answer_survives_compaction(spark, odd_dir, tmp_path):
     jobs.compact_male_fatal_crashes(spark, result)
     got = jobs.read_male_fatal_crashes(spark, result)
     assert as_multiset(rows_of(got)) == as_multiset(rows_of(male_fatal_crashes(persons)))
+
+
+def test_persons_without_a_vehicle_are_set_aside(spark, odd_dir, tmp_path):
+    from crashlens.operators.latest import latest_per_key
+    from crashlens.plans.current_units import PersonsStore
+
+    persons = read_one(spark, odd_dir, "persons")
+    unnamed = F.col("UNIT_NBR").isNull()
+    store = PersonsStore(spark, str(tmp_path / "store"))
+    store.merge(persons)
+    store.merge(persons)
+    expected = latest_per_key(persons.where(~unnamed), ("CRASH_ID", "UNIT_NBR", "PRSN_NBR"))
+    assert as_multiset(rows_of(store.current())) == as_multiset(rows_of(expected))
+    assert as_multiset(rows_of(store.quarantined())) == as_multiset(rows_of(persons.where(unnamed).distinct()))
