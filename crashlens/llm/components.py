@@ -11,17 +11,20 @@ from crashlens.llm.shared import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """`(node, label)` for every node of `links(a, b)`; equal labels mean connected.
 
-    Each pass maps every node to the smallest node next to it, then redraws the
-    links between the mapped nodes. The number of nodes at least halves per
-    pass, so even a long chain ends after a logarithmic number of passes. All
-    state is in tables; the only value that reaches the program is whether
-    links are left.
+    Each pass puts the nodes in a new random order, maps every node to the first
+    of itself and the nodes next to it, then redraws the links between the mapped
+    nodes. About half of the nodes are left after a pass, whatever their ids, so
+    even a long chain ends after a logarithmic number of passes. All state is in
+    tables; the only value that reaches the program is whether links are left.
     """
     links = stored(links.where("a <> b").select("a", "b").distinct(), "links")
-    labels = None
+    labels, turn = None, 0
     while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
-        step = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("next")), "step")
+        turn += 1
+        both = links.union(links.select("b", "a")).withColumn("order", F.xxhash64("b", F.lit(turn)))
+        first = both.groupBy(F.col("a").alias("node")).agg(F.min_by("b", "order").alias("next"), F.min("order").alias("order"))
+        moves = F.col("order") < F.xxhash64("node", F.lit(turn))
+        step = stored(first.select("node", F.when(moves, F.col("next")).otherwise(F.col("node")).alias("next")), "step")
         if labels is None:
             labels = step.select("node", F.col("next").alias("label"))
         else:
