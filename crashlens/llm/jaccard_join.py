@@ -36,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
@@ -148,24 +148,19 @@ def keep_one_of_each(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return docs.join(others, docs["doc_id"] == F.col("similar_id"), "left_anti")
 
 
-def _maybe_in(ids: DataFrame, column: Column) -> Column:
-    """Whether a value may be among `ids`; true for all that are.
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose id may be among `ids`, with all that are.
 
-    One bit per hash value in a map of `MAP_BITS` bits, so its size is fixed. It
-    spares most texts the way to a join that decides exactly.
+    One bit per hash value in a map of `MAP_BITS` bits, kept as rows of 64 bits,
+    so its size is bounded. It spares most texts the way to a join that decides
+    exactly.
     """
-    cells = ids.select(F.pmod(F.xxhash64("id"), F.lit(MAP_BITS)).alias("cell"))
-    marked = cells.selectExpr("int(cell div 64) AS word", "shiftleft(1L, int(cell % 64)) AS bit")
-    words = np.zeros(MAP_BITS // 64, dtype=np.int64)
-    table = marked.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    words[table["word"].to_numpy()] = table["bits"].to_numpy()
-
-    @F.arrow_udf("boolean")
-    def marked_in(place: pa.Array) -> pa.Array:
-        at = place.to_numpy()
-        return pa.array((words[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return marked_in(F.pmod(F.xxhash64(column), F.lit(MAP_BITS)))
+    cell = lambda column: F.pmod(F.xxhash64(column), F.lit(MAP_BITS))
+    marked = ids.select(cell("id").alias("cell")).selectExpr("cell div 64 AS word", "shiftleft(1L, int(cell % 64)) AS bit")
+    # At most MAP_BITS / 64 rows of two numbers.
+    words = F.broadcast(marked.groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    found = docs.withColumn("cell", cell("doc_id")).join(words, F.expr("cell div 64 = word"))
+    return found.where("getbit(bits, int(cell % 64)) = 1").select(docs.columns)
 
 
 def _candidate_sets(docs: DataFrame, signatures: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -178,8 +173,7 @@ def _candidate_sets(docs: DataFrame, signatures: DataFrame, nodes: DataFrame, wi
     enough = F.expr("shared >= 1 + ceil(0.75 * n) div 16")
     chosen = met.where("met").groupBy("node").agg(F.count("*").alias("shared")).join(nodes, "node").where(enough)
     chosen = stored(chosen.select("node", F.col("doc_id").alias("id")), "chosen")
-    likely = docs.where(_maybe_in(chosen.select("id"), F.col("doc_id")))
-    texts = likely.join(chosen.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
+    texts = _likely(docs, chosen.select("id")).join(chosen.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
     sets = texts.mapInArrow(_whole_sets(width), "node bigint, n bigint, shingles array<bigint>, classes array<int>")
     return sets.where("n > 0").withColumn("number", F.monotonically_increasing_id())
 
