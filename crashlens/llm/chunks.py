@@ -9,6 +9,7 @@ holds `MOST_PIECES`, which bounds it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -56,19 +57,23 @@ class PieceMemory:
         self.ends = np.zeros(1, dtype=np.int64)
 
     def _places(self, pieces: list[str]) -> np.ndarray:
+        """Where the memory holds each of some distinct pieces; new ones are added."""
         if len(self.known) + len(pieces) > MOST_PIECES:
             self.clear()
-        new = [p for p in pieces if p not in self.known]
-        if new:
+        places = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unseen = np.flatnonzero(places < 0)
+        if len(unseen):
+            new = [pieces[i] for i in unseen.tolist()]
             given = [self.encode(new[i : i + AT_ONCE]) for i in range(0, len(new), AT_ONCE)]
             joined, counts = (np.concatenate(x) for x in zip(*given, strict=True))
             used = int(self.ends[-1])
             if used + len(joined) > len(self.ids):
                 self.ids = np.concatenate([self.ids[:used], np.zeros(used + 2 * len(joined), np.int32)])
             self.ids[used : used + len(joined)] = joined
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            places[unseen] = len(self.known) + np.arange(len(new))
+            self.known.update(zip(new, places[unseen].tolist(), strict=True))
             self.ends = np.concatenate([self.ends, used + np.cumsum(counts)])
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        return places
 
     def texts(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per slice of the column: its first row, all token ids, and where each text's ids start and end."""
