@@ -145,7 +145,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = 8000, threshol
     target = sample["label"].to_numpy().astype(float)
     texts = sample["text"].combine_chunks()
     if len(target) and 0 < target.mean() < 1:
-        model = fit(np.concatenate([describe(p) for p in slices(texts)]), target, np.ones(len(target)))
+        model = fit(np.concatenate([describe(p) for p in slices(texts)]), target, sample["weight"].to_numpy())
     else:
         model = AdditiveModel([np.zeros(0)] * len(FEATURES), 0.0, [np.zeros(1)] * len(FEATURES))
 

@@ -92,28 +92,30 @@ def features(votes: np.ndarray) -> np.ndarray:
     return np.column_stack([votes > 0, np.log1p(votes)]).astype(float)
 
 
-def abusive(texts: pa.Array, toxic: np.ndarray, least: int = 4, purity: float = 0.9) -> list[np.ndarray]:
-    """Hashes of words and beginnings held by `least` toxic documents or more, which are `purity` of those that hold them."""
+def abusive(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, least: int = 4, purity: float = 0.9) -> list[np.ndarray]:
+    """Hashes of words and beginnings held by `least` toxic documents or more, which are `purity` of those that hold them by weight."""
     held: list[list[np.ndarray]] = [[] for _ in range(1 + len(BEGINNINGS))]
     for part in slices(texts):
-        bad = toxic[part.first + part.text]
+        row = part.first + part.text
         for found, code in zip(held, word_marks(part), strict=True):
             order = np.lexsort((code, part.text))
-            code, text, flag = code[order], part.text[order], bad[order]
+            code, text, held_by = code[order], part.text[order], row[order]
             new = np.ones(len(code), dtype=bool)
             new[1:] = (code[1:] != code[:-1]) | (text[1:] != text[:-1])
             new &= code != 0
-            found.append(np.column_stack([code[new], flag[new].astype(np.uint64)]))
+            found.append(np.column_stack([code[new], held_by[new].astype(np.uint64)]))
     out = []
     for found in held:
         rows = np.concatenate(found) if found else np.zeros((0, 2), np.uint64)
         codes, place = np.unique(rows[:, 0], return_inverse=True)
-        inside, total = np.bincount(place, weights=rows[:, 1], minlength=len(codes)), np.bincount(place, minlength=len(codes))
-        out.append(codes[(inside >= least) & (inside >= purity * total)])
+        holder = rows[:, 1].astype(int)
+        bad, weight = toxic[holder], weights[holder]
+        count, inside, total = (np.bincount(place, weights=x, minlength=len(codes)) for x in (bad, weight * bad, weight))
+        out.append(codes[(count >= least) & (inside >= purity * total)])
     return out
 
 
-def label_model(fired: np.ndarray, share: float, rounds: int = 50) -> np.ndarray:
+def label_model(fired: np.ndarray, weights: np.ndarray, share: float, rounds: int = 50) -> np.ndarray:
     """Posterior of the hidden class per row, from which voters fired.
 
     Expectation-maximisation over each voter's firing rate in both classes. A
@@ -123,11 +125,12 @@ def label_model(fired: np.ndarray, share: float, rounds: int = 50) -> np.ndarray
     posterior = np.where(fired[:, :-1].any(axis=1), 0.9, 0.1 * share)
     worth = np.ones(fired.shape[1])
     for _ in range(rounds):
-        on = (posterior @ fired + 0.5) / (posterior.sum() + 1)
-        off = ((1 - posterior) @ fired + 0.05) / ((1 - posterior).sum() + 1)
+        inside, outside = weights * posterior, weights * (1 - posterior)
+        on = (inside @ fired + 0.5) / (inside.sum() + 1)
+        off = (outside @ fired + 0.05) / (outside.sum() + 1)
         left = fired - np.outer(posterior, on) - np.outer(1 - posterior, off)
-        spread = np.sqrt((left**2).mean(0)) + 1e-6
-        repeats = np.clip((left.T @ left) / len(left) / np.outer(spread, spread), 0, 1)
+        spread = np.sqrt(np.average(left**2, axis=0, weights=weights)) + 1e-6
+        repeats = np.clip((left.T * weights @ left) / weights.sum() / np.outer(spread, spread), 0, 1)
         worth = 1 / (repeats.sum(0) - np.diag(repeats) + 1)
         evidence = np.where(fired, np.log(on / off), np.log((1 - on) / (1 - off)))
         posterior = 1 / (1 + np.exp(-(np.log(share / (1 - share)) + evidence @ worth)))
@@ -146,27 +149,27 @@ def linear_classifier(rows: np.ndarray, target: np.ndarray, weights: np.ndarray,
     return found[:-1], float(found[-1])
 
 
-def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+def fit(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     listed = next(slices(pa.array([" ".join(INSULTS)])))
     known = [np.unique(word_marks(listed)[0])]
     half = np.arange(len(toxic)) % 2 == 0
     enough = len(toxic) and 0 < toxic.mean() < 1
-    known += abusive(texts.filter(pa.array(half)), toxic[half]) if enough else [np.zeros(0, np.uint64)] * (1 + len(BEGINNINGS))
+    known += abusive(texts.filter(pa.array(half)), toxic[half], weights[half]) if enough else [np.zeros(0, np.uint64)] * (1 + len(BEGINNINGS))
     model = ToxicityModel(known, np.zeros(2 * len(VOTERS)), 0.0)
     if not enough:
         model.weights[: len(VOTERS) - 1], model.bias = 2.0, -1.0
         return model
     votes = np.concatenate([model.votes(p) for p in slices(texts.filter(pa.array(~half)))])
-    share = float(np.clip(toxic[~half].mean(), 0.01, 0.99))
-    posterior = label_model((votes > 0).astype(float), share)
-    model.weights, model.bias = linear_classifier(features(votes), posterior, np.ones(len(votes)))
+    share = float(np.clip(np.average(toxic[~half], weights=weights[~half]), 0.01, 0.99))
+    posterior = label_model((votes > 0).astype(float), weights[~half], share)
+    model.weights, model.bias = linear_classifier(features(votes), posterior, weights[~half])
     return model
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000, threshold: float = 0.5) -> DataFrame:
     """`(doc_id, held_out, score, predicted)` per document; a higher `score` means likelier toxic."""
     sample = labelled_sample(docs, labels, "toxic", most)
-    model = fit(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool))
+    model = fit(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool), sample["weight"].to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
