@@ -8,10 +8,11 @@ is addressed by the leading bits of the hash. It starts with one bucket and
 doubles wherever a bucket would hold more than its capacity, so buckets are
 even whatever the hash values; the directory has at most 2**16 cells at any
 size of input, because the capacity follows the number of rows. Each bucket is
-a range of hashes that one task owns: it chains the texts that share a hash,
-compares their bytes, and writes one entry per text to files in the shared
-folder. Rows then look up their entry. Copies are combined where they are read,
-so a text that makes up a third of all rows reaches its owner a few times only.
+a range of hashes. Texts are grouped by hash and bytes, which settles texts that
+share a hash; the groups, one entry per text, are then sorted into their buckets
+and written to files in the shared folder. Rows look up their entry. Copies are
+combined where they are read, so a text that makes up a third of all rows is
+sent a few times only.
 
 Defined cases: null counts as empty text, and all empty texts are equal; of
 rows that repeat both `doc_id` and text one stays; other columns are ignored.
