@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import exact_copies as copies
-from crashlens.llm import jaccard_join, mixing, packing, quality_model, quality_rules, token_counts, token_files, toxicity
+from crashlens.llm import jaccard_join, lexical_search, mixing, packing, quality_model, quality_rules, token_counts, token_files, toxicity
 from crashlens.llm import shared_passages as passages
+from crashlens.llm import vector_clusters as clusters
+from crashlens.llm import window_packing
 from crashlens.llm.shared import read_documents, scratch_path
 
 #: Share of the words that each language should have.
@@ -86,3 +88,18 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     shards = token_files.write_token_files(docs, scratch_path(spark, "tokens"), tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_token_files(shards, docs.schema["doc_id"].dataType.simpleString())
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, after three rounds of moving them."""
+    return clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, to review for leaked test questions."""
+    return lexical_search.search_documents(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def filled_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in windows of 2048 tokens without padding."""
+    return window_packing.fill_windows(read_documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
