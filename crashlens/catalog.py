@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses, basics, feed, strict
+from crashlens.plans.cleaning import clean_labels
 from crashlens.plans.current_units import casualty_makes_current_state as current_casualty_makes
 from crashlens.plans.current_units import current_units
+from crashlens.plans.pair_counts import pair_counts
 from crashlens.plans.quality import validate_extract
+from crashlens.plans.reconcile import reconcile_extract
+from crashlens.plans.risk import death_risk_factors as risk_factors
 from crashlens.plans.rollup import crash_rollup as rollup_tables
+from crashlens.plans.rules import offence_factor_rules as factor_rules
 from crashlens.session import scratch_path
-from crashlens.sources.tables import read_one, tables_in_folder
+from crashlens.sources.tables import read_one, skewed_tables, tables_in_folder
 
 
 def _t(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -340,3 +345,30 @@ def late_supplements_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def casualty_makes_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Makes ranked 3 to 5 by casualties over the latest row of each vehicle."""
     return current_casualty_makes(_t(spark, folder, "units"))
+
+
+def crash_extract_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose crash, vehicle or person is missing, counted per check and set aside."""
+    out = scratch_path(spark, "reconcile")
+    return reconcile_extract(spark, tables_in_folder(spark, folder), f"{out}/quarantine", f"{out}/report")
+
+
+def hot_crash_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact combinations behind the join analyses where one crash holds a third of all rows."""
+    return pair_counts(**skewed_tables(spark, folder))
+
+
+def offence_factor_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges and contributing factors that occur together in crashes."""
+    return factor_rules(_t(spark, folder, "units"), _t(spark, folder, "charges"))
+
+
+def death_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds ratios of dying by role, airbag, helmet, gender and age, the others held equal."""
+    return risk_factors(_t(spark, folder, "persons"))
+
+
+def label_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels that differ only in case or white space; writes cleaned copies of the six tables."""
+    out = scratch_path(spark, "labels")
+    return clean_labels(spark, tables_in_folder(spark, folder), f"{out}/tables", f"{out}/report")

@@ -17,6 +17,7 @@ config names each input table, one output folder per analysis (numbered 1 to
     OUTPUT_OPTIONS: {}         # optional Spark writer options, e.g. {compression: zstd}
     COLUMN_NAMES: {}           # optional delivered name -> name used here, e.g. {VEH_NO: UNIT_NBR}
     BUCKETS: 512               # optional; stage the tables bucketed by CRASH_ID into this many buckets
+    MATCH_BY: vehicle          # optional; match people to their own vehicle instead of every one in the crash
     OUTPUT_PATH:
       1: output/1
       ...
@@ -29,6 +30,10 @@ a missing required column stops the job before anything is written. Each
 analysis is one lazy plan written once, replacing its folder, so a rerun after
 a stop leaves all ten folders complete and identical. Headline answers are
 read back from the stored results rather than recomputed.
+
+By default the joins match on the crash alone, so each person meets every vehicle
+of it. ``MATCH_BY: vehicle`` answers the ten questions as they are worded, with the
+functions of :mod:`crashlens.plans.strict`; :func:`question_answers` lists the answers.
 """
 
 from __future__ import annotations
@@ -42,10 +47,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import yaml
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.plans import analyses
+from crashlens.plans import analyses, strict
 from crashlens.schema import CONFIG_KEYS, CRASH, TABLE_NAMES
 from crashlens.session import build_session, scratch_path
 from crashlens.sinks.writer import SUPPORTED_FORMATS, write_result
@@ -64,6 +69,19 @@ ANALYSES: dict[str, Callable[[CrashTables], DataFrame]] = {
     "speeding_makes": lambda t: analyses.speeding_makes(t.charges, t.persons, t.units),
 }
 
+#: The same ten questions with people, charges and endorsements matched to their own vehicle.
+VEHICLE_ANALYSES = ANALYSES | {
+    "fatal_no_airbag_makes": lambda t: strict.fatal_no_airbag_makes_strict(t.persons, t.units),
+    "licensed_hit_and_run": lambda t: strict.licensed_hit_and_run_strict(t.units, t.persons, t.endorsements),
+    "top_non_female_state": lambda t: strict.top_non_female_state_strict(t.persons),
+    "top_ethnicity_by_body_style": lambda t: strict.top_ethnicity_by_body_style_strict(t.units, t.persons),
+    "alcohol_zip_codes": lambda t: strict.alcohol_zip_codes_strict(t.units, t.persons),
+    "insured_severe_no_property": lambda t: strict.insured_severe_no_property_strict(t.units, t.damages),
+    "speeding_makes": lambda t: strict.speeding_makes_strict(t.charges, t.persons, t.units),
+}
+
+MATCHES = {"crash": ANALYSES, "vehicle": VEHICLE_ANALYSES}
+
 
 class ConfigError(ValueError):
     """The job configuration is incomplete or unsafe."""
@@ -80,6 +98,7 @@ class JobConfig:
     output_options: Mapping[str, str] = field(default_factory=dict)
     column_names: Mapping[str, str] = field(default_factory=dict)
     buckets: int | None = None
+    match_by: str = "crash"
 
     @staticmethod
     def from_dict(raw: Mapping) -> JobConfig:
@@ -105,6 +124,7 @@ class JobConfig:
             {str(k): str(v) for k, v in (raw.get("OUTPUT_OPTIONS") or {}).items()},
             {str(k): str(v) for k, v in (raw.get("COLUMN_NAMES") or {}).items()},
             int(raw["BUCKETS"]) if raw.get("BUCKETS") else None,
+            str(raw.get("MATCH_BY") or "crash").lower(),
         )
         cfg.validate()
         return cfg
@@ -115,6 +135,8 @@ class JobConfig:
             return JobConfig.from_dict(yaml.safe_load(fh) or {})
 
     def validate(self) -> None:
+        if self.match_by not in MATCHES:
+            raise ConfigError(f"MATCH_BY {self.match_by!r} is not one of {tuple(MATCHES)}")
         missing = [i for i in range(1, len(ANALYSES) + 1) if not self.outputs.get(i)]
         if missing:
             raise ConfigError(f"OUTPUT_PATH lacks analysis number(s) {missing}")
@@ -213,6 +235,47 @@ def headline_answers(spark: SparkSession, outputs: Mapping[int, str], fmt: str)
     }
 
 
+#: Questions answered by a number of rows, and those answered by ranked values with the measure that ranks them.
+_COUNTED = (1, 2, 4, 9)
+_RANKED = {
+    3: ("VEH_MAKE_ID", "n"),
+    5: ("DRVR_LIC_STATE_ID", "n"),
+    6: ("VEH_MAKE_ID", "casualties"),
+    8: ("DRVR_ZIP", "n"),
+    10: ("VEH_MAKE_ID", "n"),
+}
+
+
+def question_answers(spark: SparkSession, outputs: Mapping[int, str], fmt: str) -> DataFrame:
+    """``(question, position, body_style, answer)``, one row per answer value, read from results matched by vehicle.
+
+    Counts are text; ranked answers keep the result's order; question 7 has an answer per body style.
+    """
+    def rows(question: int, df: DataFrame, position, style, answer) -> DataFrame:
+        return df.select(
+            F.lit(question).alias("question"), position.cast("int").alias("position"), style.cast("string").alias("body_style"), answer.cast("string").alias("answer")
+        )
+
+    none, parts = F.lit(None), []
+    for question in _COUNTED:
+        parts.append(rows(question, _stored(spark, outputs[question], fmt).agg(F.count("*").alias("n")), F.lit(1), none, F.col("n")))
+    for question, (key, measure) in _RANKED.items():
+        df = _stored(spark, outputs[question], fmt)
+        if measure in df.columns:  # an empty result stored as JSON has no columns
+            df = df if key in df.columns else df.withColumn(key, none)
+            # At most five rows, so one window over all of them is no bottleneck.
+            order = Window.partitionBy(F.lit(question)).orderBy(F.col(measure).cast("bigint").desc_nulls_last(), F.col(key).asc_nulls_last())
+            parts.append(rows(question, df, F.row_number().over(order), none, F.col(key)))
+    styles = _stored(spark, outputs[7], fmt)
+    if styles.columns:
+        order = Window.partitionBy(F.lit(7)).orderBy("VEH_BODY_STYL_ID")
+        parts.append(rows(7, styles, F.row_number().over(order), F.col("VEH_BODY_STYL_ID"), F.col("PRSN_ETHNICITY_ID")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def stage_tables(spark: SparkSession, tables: CrashTables, folder: str) -> CrashTables:
     """Write the typed tables once as parquet under ``folder`` and read them back.
 
@@ -270,7 +333,7 @@ def run_batch(spark: SparkSession, config: JobConfig, parallel: int = 1) -> Data
             tables = stage_bucketed(spark, tables, staging, config.buckets, staged_names)
         elif config.input_format in ("csv", "json"):
             tables = stage_tables(spark, tables, staging)
-        plans = [(i, ANALYSES[name](tables)) for i, name in enumerate(analyses.ANALYSIS_ORDER, 1)]
+        plans = [(i, MATCHES[config.match_by][name](tables)) for i, name in enumerate(analyses.ANALYSIS_ORDER, 1)]
 
         def write(item):
             i, df = item
@@ -300,9 +363,13 @@ def main(argv: list[str] | None = None) -> int:
         report = run_batch(spark, config, args.parallel)
         for row in report.orderBy("analysis").collect():
             print(f"analysis {row.analysis}: {row.rows_written} rows written")
-        answers = headline_answers(spark, config.outputs, config.output_format)
-        for i, name in enumerate(analyses.ANALYSIS_ORDER, 1):
-            print(f"{i}. {name}: {json.dumps(answers[name], default=str)}")
+        if config.match_by == "vehicle":
+            for row in question_answers(spark, config.outputs, config.output_format).orderBy("question", "position").collect():
+                print(f"{row.question}. {analyses.ANALYSIS_ORDER[row.question - 1]}: {row.body_style + ': ' if row.body_style else ''}{row.answer}")
+        else:
+            answers = headline_answers(spark, config.outputs, config.output_format)
+            for i, name in enumerate(analyses.ANALYSIS_ORDER, 1):
+                print(f"{i}. {name}: {json.dumps(answers[name], default=str)}")
     finally:
         spark.stop()
     return 0

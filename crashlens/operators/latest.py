@@ -7,23 +7,28 @@ columns wins, so the choice never depends on arrival order or partitioning,
 and merging a feed in pieces gives the same table as merging it at once
 (``max`` is associative, commutative and idempotent).
 
-The reduction is ``max(struct(...))`` in a hash aggregate: its partial step
-runs before the shuffle, so a key repeated millions of times sends one row per
-task, not millions.
+The reduction is ``max(struct(...))`` with a partial step before the shuffle, so
+a key repeated millions of times sends one row per task, not millions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str = "LOAD_TS") -> DataFrame:
-    """One row per key: the row with the greatest ``order_by``, all columns kept."""
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str = "LOAD_TS", prefer: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the row with the greatest ``order_by``, all columns kept.
+
+    Among rows that share it, those with the greatest ``prefer`` columns win, a
+    value before NULL.
+    """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order_by]
+    rest = [*prefer, *[c for c in df.columns if c not in keys and c != order_by and c not in prefer]]
     # Struct ordering puts NULL fields first, so a NULL load time never wins over a known one.
     best = F.max(F.struct(F.col(order_by).alias("_order"), *[F.col(c) for c in rest])).alias("_best")
     picked = df.groupBy(*keys).agg(best)
@@ -32,3 +37,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str = "LOAD_TS"
         *[F.col(f"_best.{c}").alias(c) for c in rest],
         F.col("_best._order").alias(order_by),
     ).select(*df.columns)
+
+
+def split_by_feed(state: DataFrame, feed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``state`` whose keys do not occur in ``feed``, and those whose keys do.
+
+    A merge only works the second part out anew. With a small feed its keys are
+    broadcast and the state is filtered where it is read, without a shuffle.
+    """
+    touched = feed.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    return state.join(touched, same, "left_anti"), state.join(touched, same, "left_semi")

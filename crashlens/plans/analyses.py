@@ -75,6 +75,14 @@ SELECT * FROM units WHERE contains(VEH_BODY_STYL_ID, 'MOTORCYCLE')
 """
 
 
+def fatal_no_airbag_pairs(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Pairs of a driver who died with the airbag not deployed and a vehicle of the crash, per make."""
+    dead_drivers = persons.where(
+        equals("PRSN_TYPE_ID", "DRIVER") & (F.col("DEATH_CNT") > 0) & equals("PRSN_AIRBAG_ID", "NOT DEPLOYED")
+    )
+    return count_combinations_by([(dead_drivers, []), (units, [MAKE])], by=[MAKE])
+
+
 def fatal_no_airbag_makes(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
     """Top makes in crashes where a driver died and the airbag did not deploy.
 
@@ -82,11 +90,7 @@ def fatal_no_airbag_makes(persons: DataFrame, units: DataFrame, k: int = 5) -> D
     the pairs per make, NULL and ``NA`` being makes like any other.
     Columns: ``VEH_MAKE_ID, n``.
     """
-    dead_drivers = persons.where(
-        equals("PRSN_TYPE_ID", "DRIVER") & (F.col("DEATH_CNT") > 0) & equals("PRSN_AIRBAG_ID", "NOT DEPLOYED")
-    )
-    counts = count_combinations_by([(dead_drivers, []), (units, [MAKE])], by=[MAKE])
-    return top_k(counts, "n", MAKE, k)
+    return top_k(fatal_no_airbag_pairs(persons, units), "n", MAKE, k)
 
 
 FATAL_NO_AIRBAG_MAKES_SQL = """
@@ -157,6 +161,17 @@ GROUP BY VEH_MAKE_ID ORDER BY casualties DESC NULLS LAST, VEH_MAKE_ID LIMIT 3 OF
 """
 
 
+def ethnicity_pairs(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Pairs of a vehicle and a person of the crash, per known body style and ethnicity."""
+    styled = units.where(none_of("VEH_BODY_STYL_ID", UNKNOWN_BODY_STYLES))
+    known = persons.where(none_of("PRSN_ETHNICITY_ID", UNKNOWN_ETHNICITIES))
+    return count_combinations_by(
+        [(styled, ["VEH_BODY_STYL_ID"]), (known, ["PRSN_ETHNICITY_ID"])],
+        by=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
+        anchor=0,
+    )
+
+
 def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Most frequent ethnicity per known body style, over crash-level pairs.
 
@@ -164,14 +179,7 @@ def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFra
     ``UNKNOWN`` (and NULL) are left out. Ties go to the ethnicity first in
     ascending order. Columns: ``VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID``.
     """
-    styled = units.where(none_of("VEH_BODY_STYL_ID", UNKNOWN_BODY_STYLES))
-    known = persons.where(none_of("PRSN_ETHNICITY_ID", UNKNOWN_ETHNICITIES))
-    counts = count_combinations_by(
-        [(styled, ["VEH_BODY_STYL_ID"]), (known, ["PRSN_ETHNICITY_ID"])],
-        by=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
-        anchor=0,
-    )
-    top = top_per_group(counts, "VEH_BODY_STYL_ID", "n", "PRSN_ETHNICITY_ID")
+    top = top_per_group(ethnicity_pairs(units, persons), "VEH_BODY_STYL_ID", "n", "PRSN_ETHNICITY_ID")
     return top.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
 
 
@@ -186,6 +194,13 @@ WHERE rn = 1
 """
 
 
+def alcohol_zip_pairs(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Pairs of an alcohol-flagged vehicle and a person of the crash with a ZIP code, per ZIP code."""
+    flagged = units.where(alcohol_factor())
+    with_zip = persons.where(F.col("DRVR_ZIP").isNotNull())
+    return count_combinations_by([(flagged, []), (with_zip, ["DRVR_ZIP"])], by=["DRVR_ZIP"])
+
+
 def alcohol_zip_codes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     """Top driver ZIP codes over crash-level pairs of alcohol-flagged vehicles and persons.
 
@@ -194,10 +209,7 @@ def alcohol_zip_codes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataF
     whatever their role. ZIPs are compared as stored text.
     Columns: ``DRVR_ZIP, n``.
     """
-    flagged = units.where(alcohol_factor())
-    with_zip = persons.where(F.col("DRVR_ZIP").isNotNull())
-    counts = count_combinations_by([(flagged, []), (with_zip, ["DRVR_ZIP"])], by=["DRVR_ZIP"])
-    return top_k(counts, "n", "DRVR_ZIP", k)
+    return top_k(alcohol_zip_pairs(units, persons), "n", "DRVR_ZIP", k)
 
 
 ALCOHOL_ZIP_CODES_SQL = """
@@ -261,13 +273,13 @@ GROUP BY VEH_COLOR_ID ORDER BY n DESC, VEH_COLOR_ID ASC NULLS LAST LIMIT 10
 """
 
 
-def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
-    """Top makes over crash-level triples of speeding charge, licensed person and vehicle.
+def speeding_pairs(charges: DataFrame, persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Triples of a speeding charge, a licensed person and a vehicle of the crash, per make.
 
     The vehicle must carry one of the 25 most common plate states and one of
     the 10 most common colours (both counted over all vehicle records). The
     two cut-offs are small bounded tables and are broadcast into semi joins,
-    in the same plan as the main count. Columns: ``VEH_MAKE_ID, n``.
+    in the same plan as the main count.
     """
     listed = keep_listed(
         keep_listed(units, "VEH_LIC_STATE_ID", top_vehicle_states(units)),
@@ -276,8 +288,12 @@ def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame, k:
     )
     speeding = charges.where(contains("CHARGE", "SPEED"))
     licensed = persons.where(one_of("DRVR_LIC_TYPE_ID", VALID_LICENCE_TYPES))
-    counts = count_combinations_by([(speeding, []), (licensed, []), (listed, [MAKE])], by=[MAKE])
-    return top_k(counts, "n", MAKE, k)
+    return count_combinations_by([(speeding, []), (licensed, []), (listed, [MAKE])], by=[MAKE])
+
+
+def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
+    """Top makes by the triples of :func:`speeding_pairs`. Columns: ``VEH_MAKE_ID, n``."""
+    return top_k(speeding_pairs(charges, persons, units), "n", MAKE, k)
 
 
 SPEEDING_MAKES_SQL = """

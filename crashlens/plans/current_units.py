@@ -1,143 +1,67 @@
-"""Current-state vehicle (and person) tables, merged from a feed with late amendments.
-
-A vehicle is ``(CRASH_ID, UNIT_NBR)``; a person adds ``PRSN_NBR``. The feed re-sends some rows verbatim
-and amends others with a later ``LOAD_TS``; the current state keeps, per
-vehicle, the row with the greatest load time (:func:`latest_per_key`).
-
-The store is merge-on-read, like a log-structured table:
-
-* ``merge(feed)`` writes the feed rows as a new immutable folder and then
-  appends one row naming it to the store's log (a small parquet table). It
-  never rewrites earlier data, so its cost follows the feed, not the store.
-* ``current()`` reads the latest snapshot plus every later feed folder; only
-  the keys those folders touch are recomputed, the rest of the snapshot
-  passes through where it is read.
-* ``compact()`` writes ``current()`` as a new snapshot and logs it, so later
-  reads start from it.
-
-Restarts are safe: a folder counts only once its log row exists, and the log
-row is appended after the folder's write has committed. A stop between the
-two leaves an unlogged folder that is never read; merging the same feed again
-is harmless because the latest-row rule is idempotent. Folder names carry a
-random suffix, so a retry never writes into a folder of an earlier attempt.
+"""Current-state vehicle and person tables, merged from a feed with late amendments.
+
+A vehicle is ``(CRASH_ID, UNIT_NBR)``; a person adds ``PRSN_NBR``. The feed
+re-sends some rows verbatim and amends others with a later ``LOAD_TS``; the
+current state keeps, per key, the row with the greatest load time
+(:func:`latest_per_key`).
+
+A merge is one Spark job: it reads the state of the last merge and the feed file
+and writes the new state to a folder of its own. The last state is never
+touched, so a merge that was stopped is simply run again. Merging a feed in
+pieces, in any order or twice gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.latest import latest_per_key
+from crashlens.operators.latest import latest_per_key, split_by_feed
 from crashlens.plans.analyses import casualty_makes_rank_3_to_5
-from crashlens.schema import COLUMNS, KEY_COLUMNS, VEHICLE, column_type
-from crashlens.sinks.versioned import VersionedTable
+from crashlens.schema import COLUMNS, KEY_COLUMNS, UNIT, VEHICLE
+from crashlens.sinks.writer import write_result
+from crashlens.sources.tables import require_columns
 
 
-class CurrentStateStore:
-    """A current-state table of one crash feed kept under one folder.
+def merge_latest(feed: DataFrame, target: str, keys: Sequence[str], previous: str | None = None) -> DataFrame:
+    """Write the latest row per key of a feed and the state at ``previous`` to ``target``; returns it as stored.
 
-    ``keys`` identify a record (a vehicle, a person); the row with the
-    greatest ``order_by`` value wins per key.
+    ``target`` is replaced if a stopped merge left it behind; it must differ from ``previous``.
     """
+    if previous is not None and previous.rstrip("/") == target.rstrip("/"):
+        raise ValueError(f"a merge cannot replace the state it reads: {target}")
+    spark = feed.sparkSession
+    if previous is None:
+        state = latest_per_key(feed, keys)
+    else:
+        untouched, touched = split_by_feed(spark.read.parquet(previous), feed, keys)
+        state = untouched.unionByName(latest_per_key(touched.unionByName(feed), keys))
+    write_result(state, target)
+    return spark.read.schema(feed.schema).parquet(target)
+
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: tuple[str, ...],
-        columns: tuple[str, ...],
-        order_by: str = "LOAD_TS",
-    ):
-        self.spark = spark
-        self.keys = tuple(keys)
-        self.columns = tuple(columns)
-        self.order_by = order_by
-        self.table = VersionedTable(spark, root)
-
-    def merge(self, feed: DataFrame) -> str:
-        """Add a feed batch to the store; returns the folder it was written to.
-
-        The cost follows the feed. Run :meth:`compact` on a schedule of its own to keep reads short.
-        """
-        missing = [c for c in self.columns if c not in feed.columns]
-        if missing:
-            raise ValueError(f"feed lacks column(s) {missing}")
-        return self.table.commit(feed.select(*self.columns), "feed")
-
-    def pending(self) -> int:
-        """Feed folders committed since the latest snapshot."""
-        return sum(1 for _, kind, _, _ in self._since_snapshot() if kind == "feed")
-
-    def _since_snapshot(self):
-        entries = self.table.entries()
-        start = max((i for i, (_, kind, _, _) in enumerate(entries) if kind == "snapshot"), default=0)
-        return entries[start:]
-
-    def current(self) -> DataFrame:
-        """One row per key: its row with the greatest ``order_by`` value.
-
-        With a snapshot, only the keys touched by later feed batches are
-        recomputed: the batches are reduced to their latest row per key, the
-        snapshot rows of those keys join that reduction, and all other snapshot
-        rows pass through untouched. When the batches are small next to the
-        snapshot, adaptive execution broadcasts their keys and the snapshot is
-        filtered where it is read, with no shuffle of the snapshot.
-        """
-        entries = self.table.entries()
-        start = max((i for i, (_, kind, _, _) in enumerate(entries) if kind == "snapshot"), default=None)
-        snapshot = entries[start][3] if start is not None else None
-        feeds = [path for _, kind, _, path in entries[(start or 0):] if kind == "feed"]
-        if snapshot is None and not feeds:
-            return self.spark.createDataFrame([], ", ".join(f"{c} {column_type(c)}" for c in self.columns))
-        if snapshot is None:
-            return latest_per_key(self.spark.read.parquet(*feeds), self.keys, self.order_by)
-        base = self.spark.read.parquet(snapshot).select(*self.columns)
-        if not feeds:
-            return base
-        recent = latest_per_key(self.spark.read.parquet(*feeds).select(*self.columns), self.keys, self.order_by)
-        touched = recent.select(*[F.col(k).alias(f"_t_{k}") for k in self.keys])
-        same_key = None
-        for k in self.keys:
-            cond = F.col(k).eqNullSafe(F.col(f"_t_{k}"))
-            same_key = cond if same_key is None else same_key & cond
-        untouched = base.join(touched, same_key, "left_anti")
-        refreshed = latest_per_key(base.join(touched, same_key, "left_semi").unionByName(recent), self.keys, self.order_by)
-        return untouched.unionByName(refreshed)
-
-    def compact(self) -> str:
-        """Write the current state as a snapshot; later reads start from it."""
-        return self.table.commit(self.current(), "snapshot")
-
-    def snapshot(self) -> DataFrame:
-        """The newest snapshot as stored (call :meth:`compact` first)."""
-        latest = self.table.latest("snapshot")
-        if latest is None:
-            raise ValueError("the store has no snapshot yet")
-        return latest
-
-
-class UnitsStore(CurrentStateStore):
-    """Current-state vehicles: one row per ``(CRASH_ID, UNIT_NBR)``."""
-
-    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["units"]):
-        super().__init__(spark, root, VEHICLE, columns)
-
-
-class PersonsStore(CurrentStateStore):
-    """Current-state persons: one row per ``(CRASH_ID, UNIT_NBR, PRSN_NBR)``."""
-
-    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = COLUMNS["persons"]):
-        super().__init__(spark, root, KEY_COLUMNS["persons"], columns)
-
-    def merge(self, feed: DataFrame) -> str:
-        """Add a feed batch; rows without a vehicle number identify no person and are set aside."""
-        unnamed = F.col("UNIT_NBR").isNull()
-        self.table.commit(feed.where(unnamed).select(*self.columns), "quarantine")
-        return super().merge(feed.where(~unnamed))
-
-    def quarantined(self) -> DataFrame:
-        """The rows set aside so far, each once however often it was merged."""
-        return self.spark.read.parquet(*self.table.paths("quarantine")).distinct()
+def merge_units(feed: DataFrame, target: str, previous: str | None = None) -> DataFrame:
+    """Merge a vehicle feed file into the vehicles at ``previous`` (None: the first file)."""
+    require_columns(feed, "units", COLUMNS["units"])
+    return merge_latest(feed.select(*COLUMNS["units"]), target, VEHICLE, previous)
+
+
+def merge_persons(feed: DataFrame, target: str, previous: str | None = None) -> DataFrame:
+    """Merge a person feed file; persons go to ``target/current``, rows without a vehicle number to ``target/quarantine``.
+
+    Such rows identify no person and replace nothing. Each is set aside once, however often it was sent.
+    """
+    require_columns(feed, "persons", COLUMNS["persons"])
+    feed = feed.select(*COLUMNS["persons"])
+    unnamed = F.col(UNIT).isNull()
+    aside = feed.where(unnamed)
+    if previous is not None:
+        aside = aside.unionByName(feed.sparkSession.read.parquet(f"{previous}/quarantine"))
+    write_result(aside.distinct(), f"{target}/quarantine")
+    before = None if previous is None else f"{previous}/current"
+    return merge_latest(feed.where(~unnamed), f"{target}/current", KEY_COLUMNS["persons"], before)
 
 
 def current_units(units: DataFrame) -> DataFrame:

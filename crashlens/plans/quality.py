@@ -80,7 +80,12 @@ def validate_extract(
     report_path: str,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Quarantine keyless rows, write the report table and return it as read back."""
+    """Quarantine keyless rows, write the report table and return it as read back.
+
+    Nothing is written if any of the six tables lacks a key column.
+    """
+    for table in TABLE_NAMES:
+        key_columns(table, tables[table])
     quarantine_keyless(tables, quarantine_folder, fmt)
     write_result(extract_report(tables), report_path, fmt)
     return spark.read.format(fmt).load(report_path)

@@ -29,6 +29,7 @@ TYPED_COLUMNS = {
     "PRSN_AGE": "int",
     "TOT_INJRY_CNT": "int",
     "DEATH_CNT": "int",
+    "CRASH_DATE": "date",
     "LOAD_TS": "timestamp",
 }
 

@@ -1,5 +1,6 @@
-"""Writing results: one folder per result, replaced on every write."""
+"""Writing results: a folder replaced on every write, or a table replaced partition by partition."""
 
+from crashlens.sinks.partitions import read_if_present, replace_partitions
 from crashlens.sinks.writer import CSV_WRITE_OPTIONS, SUPPORTED_FORMATS, write_result
 
-__all__ = ["CSV_WRITE_OPTIONS", "SUPPORTED_FORMATS", "write_result"]
+__all__ = ["CSV_WRITE_OPTIONS", "SUPPORTED_FORMATS", "read_if_present", "replace_partitions", "write_result"]

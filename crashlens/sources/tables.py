@@ -42,6 +42,7 @@ CSV_READ_OPTIONS = {
 SPARK_TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),
+    "date": T.DateType(),
     "timestamp": T.TimestampType(),
     "string": T.StringType(),
 }
@@ -168,6 +169,11 @@ def tables_in_folder(spark: SparkSession, folder: str, fmt: str = "parquet") ->
     return load_tables(spark, table_paths(folder, fmt), fmt)
 
 
+def skewed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The second extract of a folder, ``<folder>/hot_<table>.parquet``, whose largest crash holds a third of all rows."""
+    return {t: read_table(spark, f"{folder.rstrip('/')}/hot_{t}.parquet", t) for t in TABLE_NAMES if t != "restrictions"}
+
+
 def read_one(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """One table stored as ``<folder>/<table>.<fmt>``, typed by name."""
     return read_table(spark, f"{folder.rstrip('/')}/{table}.{fmt}", table, fmt)

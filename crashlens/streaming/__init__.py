@@ -2,7 +2,6 @@
 
 from crashlens.streaming.jobs import (
     casualties_by_make,
-    compact_male_fatal_crashes,
     male_deaths_by_crash,
     read_casualties_by_make,
     read_feed,
@@ -13,7 +12,6 @@ from crashlens.streaming.jobs import (
 
 __all__ = [
     "casualties_by_make",
-    "compact_male_fatal_crashes",
     "male_deaths_by_crash",
     "read_casualties_by_make",
     "read_feed",

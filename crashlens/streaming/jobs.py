@@ -7,9 +7,9 @@ files were read) and the aggregation state (running totals) live in the
 query's checkpoint folder: after a stop, a restart resumes from the last
 committed batch, so no file is lost or counted twice.
 
-Each micro-batch's output goes through ``foreachBatch`` into a
-:class:`~crashlens.sinks.versioned.VersionedTable`, whose commits are atomic,
-so readers of the result never see a half-written batch.
+Each micro-batch writes its rows as a partition ``batch=N`` of the result table.
+A batch that is run again after a stop replaces its own partition, so nothing is
+counted twice, and readers never see half of one.
 """
 
 from __future__ import annotations
@@ -22,14 +22,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions.labels import casualties, differs, equals
 from crashlens.schema import CRASH, ddl
-from crashlens.sinks.versioned import VersionedTable
+from crashlens.sinks.partitions import read_if_present, replace_partitions
 
 
-def read_feed(spark: SparkSession, source: str, table: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the rows of files landing in ``source``, typed as ``table``."""
+def read_feed(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    more_columns: str | None = None,
+) -> DataFrame:
+    """A stream of the rows of files landing in ``source``, typed as ``table`` plus any ``more_columns``."""
     if fmt not in ("parquet", "orc", "json"):
         raise ValueError(f"a feed of {fmt!r} files has no column names to bind by; use parquet, orc or json")
-    reader = spark.readStream.schema(ddl(table)).format(fmt)
+    reader = spark.readStream.schema(", ".join(filter(None, (ddl(table), more_columns)))).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(source)
@@ -63,7 +70,13 @@ def rocksdb_state(spark: SparkSession):
                 spark.conf.set(key, current)
 
 
-def _start(agg: DataFrame, mode: str, handler, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+def write_batch(rows: DataFrame, batch_id: int, result: str) -> None:
+    """Store the output of one micro-batch as its own partition of the result table."""
+    replace_partitions(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), result, "batch")
+
+
+def start_query(agg: DataFrame, mode: str, handler, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``handler``; it ends with the files there are, or runs every minute."""
     writer = agg.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -86,28 +99,26 @@ def start_casualties_by_make(
     spark: SparkSession,
     source: str,
     checkpoint: str,
-    result_root: str,
+    result: str,
     fmt: str = "parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-make casualty totals current; each batch commits the full, small table.
+    """Keep per-make casualty totals current; each batch writes the full, small table.
 
-    The state is one row per make, so each batch's complete result is small
-    and replaces the previous one as a new committed version.
+    The state is one row per make. Partitions older than the newest may be deleted at any time.
     """
-    result = VersionedTable(spark, result_root)
     totals = casualties_by_make(read_feed(spark, source, "units", fmt, max_files_per_trigger))
+    return start_query(totals, "complete", lambda rows, n: write_batch(rows, n, result), checkpoint, "casualties_by_make", available_now)
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        result.commit(batch, "totals", tag=batch_id)
-
-    return _start(totals, "complete", commit, checkpoint, "casualties_by_make", available_now)
 
-
-def read_casualties_by_make(spark: SparkSession, result_root: str) -> DataFrame | None:
-    """The newest committed per-make totals."""
-    return VersionedTable(spark, result_root).latest("totals")
+def read_casualties_by_make(spark: SparkSession, result: str) -> DataFrame:
+    """The per-make totals after the newest batch."""
+    batches = read_if_present(spark, result)
+    if batches is None:
+        return spark.createDataFrame([], "VEH_MAKE_ID STRING, casualties BIGINT")
+    newest = batches.agg(F.max("batch")).first()[0]
+    return batches.where(F.col("batch") == newest).drop("batch")
 
 
 # -- crashes with more than two males killed -------------------------------------------
@@ -123,7 +134,7 @@ def start_male_fatal_crashes(
     spark: SparkSession,
     source: str,
     checkpoint: str,
-    result_root: str,
+    result: str,
     more_than: int = 2,
     fmt: str = "parquet",
     available_now: bool = True,
@@ -133,54 +144,19 @@ def start_male_fatal_crashes(
 
     Per-crash totals live in the state store. In update mode a batch emits
     only the crashes whose total changed, and only those past the threshold
-    are written, so a crash leaves no trace before it passes. Each batch's
-    rows are committed with the batch number; the current answer is each
-    crash's row from its latest batch. Person death counts are 0 or 1, so a
-    total never falls back below the threshold once past it. Fold
-    old batches into a snapshot with :func:`compact_male_fatal_crashes`.
+    are written, so a crash leaves no trace before it passes. The current answer
+    is each crash's row from its latest batch. Person death counts are 0 or 1, so
+    a total never falls back below the threshold once past it.
     """
-    result = VersionedTable(spark, result_root)
     totals = male_deaths_by_crash(read_feed(spark, source, "persons", fmt, max_files_per_trigger))
     passed = totals.where(F.col("males_killed") > more_than)
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        result.commit(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "changes", tag=batch_id)
-
     with rocksdb_state(spark):
-        return _start(passed, "update", commit, checkpoint, "male_fatal_crashes", available_now)
-
-
-def _latest_totals(spark: SparkSession, result: VersionedTable) -> DataFrame | None:
-    paths = result.since_snapshot()
-    if not paths:
-        return None
-    changes = spark.read.parquet(*paths)
-    return changes.groupBy(CRASH).agg(
-        F.max_by("males_killed", "batch_id").cast("bigint").alias("males_killed"),
-        F.max("batch_id").alias("batch_id"),
-    )
+        return start_query(passed, "update", lambda rows, n: write_batch(rows, n, result), checkpoint, "male_fatal_crashes", available_now)
 
 
-def read_male_fatal_crashes(spark: SparkSession, result_root: str) -> DataFrame:
-    """Current answer: per crash, the total from the latest batch that changed it.
-
-    Reads the newest snapshot (see :func:`compact_male_fatal_crashes`) and
-    every batch committed after it.
-    """
-    totals = _latest_totals(spark, VersionedTable(spark, result_root))
-    if totals is None:
+def read_male_fatal_crashes(spark: SparkSession, result: str) -> DataFrame:
+    """Current answer: per crash, the total from the latest batch that changed it."""
+    changes = read_if_present(spark, result)
+    if changes is None:
         return spark.createDataFrame([], "CRASH_ID BIGINT, males_killed BIGINT")
-    return totals.select(CRASH, "males_killed")
-
-
-def compact_male_fatal_crashes(spark: SparkSession, result_root: str) -> str | None:
-    """Fold all committed batches into one snapshot, so reads stay one folder plus recent batches.
-
-    Run it while the stream is stopped. The snapshot keeps each crash's latest batch
-    number, so batches committed later still win.
-    """
-    result = VersionedTable(spark, result_root)
-    totals = _latest_totals(spark, result)
-    if totals is None:
-        return None
-    return result.commit(totals, "snapshot")
+    return changes.groupBy(CRASH).agg(F.max_by("males_killed", "batch").alias("males_killed"))

@@ -1,56 +1,58 @@
-"""The current-state vehicle store and the two streaming jobs, on temporary folders."""
+"""Merged current-state tables and the streaming jobs, on temporary folders."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from crashlens.plans.current_units import PersonsStore, UnitsStore, current_units
 from crashlens.operators.latest import latest_per_key
+from crashlens.plans.analyses import male_fatal_crashes
+from crashlens.plans.current_units import current_units, merge_persons, merge_units
 from crashlens.plans.quality import extract_report, validate_extract
-from crashlens.sinks.versioned import VersionedTable
-from crashlens.sources.tables import read_one, tables_in_folder
+from crashlens.sources.tables import MissingColumnError, read_one, tables_in_folder
 from crashlens.streaming import jobs
-from crashlens.plans.analyses import male_fatal_crashes
 from tests.conftest import as_multiset, rows_of
 
 
-def test_store_merge_in_pieces_equals_merge_at_once(spark, odd_dir, tmp_path):
+def test_merging_in_pieces_equals_merging_at_once(spark, odd_dir, tmp_path):
     units = read_one(spark, odd_dir, "units")
-    bucket = F.pmod(F.col("CRASH_ID"), F.lit(3))
-    store = UnitsStore(spark, str(tmp_path / "store"))
-    for i in (2, 0, 1):
-        store.merge(units.where(bucket == i))
-    pieces = as_multiset(rows_of(store.current()))
-    assert pieces == as_multiset(rows_of(current_units(units)))
-    store.merge(units.where(bucket == 0))
-    assert as_multiset(rows_of(store.current())) == pieces
-    store.compact()
-    assert as_multiset(rows_of(store.snapshot())) == pieces
-    assert as_multiset(rows_of(store.current())) == pieces
-    # Batches after a snapshot: only their keys are recomputed.
-    store.merge(units.where(bucket == 1))
-    store.merge(units.where(bucket == 2))
-    assert as_multiset(rows_of(store.current())) == pieces
-    # A new store object on the same folder (a restart) sees the same table.
-    again = UnitsStore(spark, str(tmp_path / "store"))
-    assert as_multiset(rows_of(again.current())) == pieces
-
-
-def test_store_keeps_one_row_per_vehicle_with_latest_load(spark, odd_dir, tmp_path):
-    units = read_one(spark, odd_dir, "units")
-    state = current_units(units)
+    piece = F.pmod(F.xxhash64("LOAD_TS"), F.lit(3))
+    previous = None
+    for step, i in enumerate((2, 0, 1, 0)):
+        target = str(tmp_path / str(step))
+        state = merge_units(units.where(piece == i), target, previous)
+        previous = target
+    want = as_multiset(rows_of(current_units(units)))
+    assert as_multiset(rows_of(state)) == want
     assert state.count() == units.select("CRASH_ID", "UNIT_NBR").distinct().count()
-    latest = units.groupBy("CRASH_ID", "UNIT_NBR").agg(F.max("LOAD_TS").alias("LOAD_TS"))
-    assert as_multiset(rows_of(state.select("CRASH_ID", "UNIT_NBR", "LOAD_TS"))) == as_multiset(rows_of(latest))
 
 
-def test_unlogged_folder_is_invisible(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    assert table.latest() is None
-    spark.range(3).write.parquet(str(tmp_path / "t" / "version-00000009-orphan"))
-    assert table.latest() is None
-    table.commit(spark.range(5))
-    assert table.latest().count() == 5
+def test_a_stopped_merge_is_run_again(spark, small_dir, tmp_path):
+    units = read_one(spark, small_dir, "units")
+    first, second = str(tmp_path / "1"), str(tmp_path / "2")
+    early = F.col("LOAD_TS") < F.lit("2024-01-01").cast("timestamp")
+    merge_units(units.where(early), first)
+    # What a stopped merge leaves behind: some rows, but no finished table.
+    units.limit(5).write.parquet(second)
+    state = merge_units(units.where(~early), second, first)
+    assert as_multiset(rows_of(state)) == as_multiset(rows_of(current_units(units)))
+    with pytest.raises(ValueError, match="cannot replace the state it reads"):
+        merge_units(units, second, second)
+    with pytest.raises(MissingColumnError):
+        merge_units(units.drop("VEH_MAKE_ID"), str(tmp_path / "3"))
+
+
+def test_persons_without_a_vehicle_are_set_aside(spark, odd_dir, tmp_path):
+    persons = read_one(spark, odd_dir, "persons")
+    unnamed, early = F.col("UNIT_NBR").isNull(), F.coalesce(F.col("LOAD_TS") < F.lit("2024-01-01").cast("timestamp"), F.lit(False))
+    a, b, c = (str(tmp_path / n) for n in "abc")
+    merge_persons(persons.where(~early), a)
+    merge_persons(persons.where(early), b, a)
+    state = merge_persons(persons.where(early), c, b)
+    expected = latest_per_key(persons.where(~unnamed), ("CRASH_ID", "UNIT_NBR", "PRSN_NBR"))
+    assert as_multiset(rows_of(state)) == as_multiset(rows_of(expected))
+    aside = spark.read.parquet(f"{c}/quarantine")
+    assert as_multiset(rows_of(aside)) == as_multiset(rows_of(persons.where(unnamed).distinct())) != []
 
 
 def test_extract_report_counts_and_quarantine(spark, odd_dir, tmp_path):
@@ -95,7 +97,6 @@ def test_male_fatal_stream_matches_batch_answer(spark, odd_dir, tmp_path):
     for b in batches[:2]:
         b.write.parquet(source, mode="append")
     jobs.start_male_fatal_crashes(spark, source, checkpoint, result, max_files_per_trigger=1).awaitTermination()
-    jobs.compact_male_fatal_crashes(spark, result)
     for b in batches[2:]:
         b.write.parquet(source, mode="append")
     jobs.start_male_fatal_crashes(spark, source, checkpoint, result).awaitTermination()
@@ -105,72 +106,19 @@ def test_male_fatal_stream_matches_batch_answer(spark, odd_dir, tmp_path):
     # Per-crash state is kept in RocksDB; the choice is recorded in the checkpoint.
     assert "RocksDBStateStoreProvider" in (tmp_path / "chk" / "offsets" / "0").read_text()
     # Every written row already passed the threshold.
-    changes = VersionedTable(spark, result).read_all("changes")
+    changes = spark.read.parquet(result)
     assert changes.where(F.col("males_killed") <= 2).count() == 0
 
 
-def test_persons_store_keeps_latest_person_rows(spark, odd_dir, tmp_path):
-    persons = read_one(spark, odd_dir, "persons")
-    keys = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
-    store = PersonsStore(spark, str(tmp_path / "persons"))
-    halves = F.col("LOAD_TS") < F.lit("2024-01-01").cast("timestamp")
-    store.merge(persons.where(~halves))
-    store.compact()
-    # Earlier versions arriving after the snapshot must not replace later ones; rows without a unit number are no persons.
-    store.merge(persons.where(halves))
-    store.merge(persons.where(halves))
-    want = as_multiset(rows_of(latest_per_key(persons.where("LOAD_TS IS NOT NULL AND UNIT_NBR IS NOT NULL"), keys)))
-    assert as_multiset(rows_of(store.current())) == want
-
-
-def test_amendments_after_a_snapshot_replace_older_rows(spark, odd_dir, tmp_path):
-    units = read_one(spark, odd_dir, "units")
-    early = F.col("LOAD_TS") < F.lit("2024-01-01").cast("timestamp")
-    store = UnitsStore(spark, str(tmp_path / "store"))
-    store.merge(units.where(early))
-    store.compact()
-    store.merge(units.where(~early))
-    assert as_multiset(rows_of(store.current())) == as_multiset(rows_of(current_units(units)))
-    changed = store.current().join(store.snapshot(), list(store.columns), "left_anti")
-    assert changed.count() > 0
+def test_a_repeated_batch_counts_once(spark, tmp_path):
+    result = str(tmp_path / "out")
+    rows = [spark.createDataFrame([(1, n), (2 + n, n)], "CRASH_ID bigint, males_killed bigint") for n in (3, 4)]
+    for batch, df in ((0, rows[0]), (1, rows[1]), (1, rows[1])):
+        jobs.write_batch(df, batch, result)
+    assert sorted(rows_of(jobs.read_male_fatal_crashes(spark, result))) == [(1, 4), (5, 3), (6, 4)]
 
 
-def test_merging_never_rewrites_the_store(spark, small_dir, tmp_path):
-    units = read_one(spark, small_dir, "units")
-    bucket = F.pmod(F.col("CRASH_ID"), F.lit(3))
-    store = UnitsStore(spark, str(tmp_path / "store"))
-    store.merge(units.where(bucket == 0))
-    assert store.pending() == 1
-    store.merge(units.where(bucket == 1))
-    assert store.pending() == 2
-    store.compact()
-    assert store.pending() == 0
-    store.merge(units.where(bucket == 2))
-    assert store.pending() == 1
-    assert as_multiset(rows_of(store.current())) == as_multiset(rows_of(current_units(units)))
-
-
-def test_male_fatal_answer_survives_compaction(spark, odd_dir, tmp_path):
-    persons, batches = _feed(spark, odd_dir, "persons")
-    source, checkpoint, result = (str(tmp_path / n) for n in ("src", "chk", "out"))
-    for b in batches:
-        b.write.parquet(source, mode="append")
-    jobs.start_male_fatal_crashes(spark, source, checkpoint, result, max_files_per_trigger=1).awaitTermination()
-    assert "snapshot" not in [kind for _, kind, _, _ in VersionedTable(spark, result).entries()]
-    jobs.compact_male_fatal_crashes(spark, result)
-    got = jobs.read_male_fatal_crashes(spark, result)
-    assert as_multiset(rows_of(got)) == as_multiset(rows_of(male_fatal_crashes(persons)))
-
-
-def test_persons_without_a_vehicle_are_set_aside(spark, odd_dir, tmp_path):
-    from crashlens.operators.latest import latest_per_key
-    from crashlens.plans.current_units import PersonsStore
-
-    persons = read_one(spark, odd_dir, "persons")
-    unnamed = F.col("UNIT_NBR").isNull()
-    store = PersonsStore(spark, str(tmp_path / "store"))
-    store.merge(persons)
-    store.merge(persons)
-    expected = latest_per_key(persons.where(~unnamed), ("CRASH_ID", "UNIT_NBR", "PRSN_NBR"))
-    assert as_multiset(rows_of(store.current())) == as_multiset(rows_of(expected))
-    assert as_multiset(rows_of(store.quarantined())) == as_multiset(rows_of(persons.where(unnamed).distinct()))
+def test_answers_before_the_first_batch(spark, tmp_path):
+    nothing = str(tmp_path / "none")
+    assert rows_of(jobs.read_male_fatal_crashes(spark, nothing)) == []
+    assert rows_of(jobs.read_casualties_by_make(spark, nothing)) == []
