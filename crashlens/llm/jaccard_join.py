@@ -39,9 +39,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.components import connected_components
 from crashlens.llm.shared import id_and_text, stored
 from crashlens.llm.words import mix, shingles, slices
+from crashlens.operators.components import connected_components
 
 WIDTH = 5
 CLASSES = 128
@@ -143,17 +143,24 @@ def similar_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """The rows of `docs`, with all their columns, without those similar to a document of a smaller id."""
-    others = similar_documents(docs, width).where("component_id <> doc_id").select(F.col("doc_id").alias("similar_id"))
-    return docs.join(others, docs["doc_id"] == F.col("similar_id"), "left_anti")
+    """One row of each group of similar documents, with all its columns.
+
+    Rows are told apart by a hash of id and text, so of rows that repeat an id
+    only those whose text is similar to another go. Rows that agree in id and text
+    are exact copies and stay or go together.
+    """
+    row = F.xxhash64("doc_id", "text")
+    others = similar_documents(docs.select(row.alias("doc_id"), "text"), width).where("component_id <> doc_id")
+    others = others.select(F.col("doc_id").alias("similar_row")).distinct()
+    return docs.join(others, row == F.col("similar_row"), "left_anti")
 
 
 def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose id may be among `ids`, with all that are.
 
     One bit per hash value in a map of `MAP_BITS` bits, kept as rows of 64 bits,
-    so its size is bounded. It spares most texts the way to a join that decides
-    exactly.
+    so its size is bounded. No text is shuffled for it. The few rows that pass by
+    chance are compared like all others, which costs time but changes no result.
     """
     cell = lambda column: F.pmod(F.xxhash64(column), F.lit(MAP_BITS))
     marked = ids.select(cell("id").alias("cell")).selectExpr("cell div 64 AS word", "shiftleft(1L, int(cell % 64)) AS bit")
@@ -172,8 +179,7 @@ def _candidate_sets(docs: DataFrame, signatures: DataFrame, nodes: DataFrame, wi
     # A partner has three quarters of the size at least, hence the smaller excess.
     enough = F.expr("shared >= 1 + ceil(0.75 * n) div 16")
     chosen = met.where("met").groupBy("node").agg(F.count("*").alias("shared")).join(nodes, "node").where(enough)
-    chosen = stored(chosen.select("node", F.col("doc_id").alias("id")), "chosen")
-    texts = _likely(docs, chosen.select("id")).join(chosen.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
+    texts = _likely(docs, chosen.select(F.col("doc_id").alias("id"))).select("text")
     sets = texts.mapInArrow(_whole_sets(width), "node bigint, n bigint, shingles array<bigint>, classes array<int>")
     return sets.where("n > 0").withColumn("number", F.monotonically_increasing_id())
 
@@ -227,7 +233,8 @@ def _link(sets: DataFrame, postings: DataFrame) -> DataFrame:
     """`(node, label)` of the nodes that have a link."""
     hubs = postings.groupBy("shingle").agg(F.max(F.struct("weight", "node", "n", "place")).alias("h"))
     hubs = stored(hubs.select("shingle", "h.*"), "hubs")
-    labels = connected_components(_verified(_pairs(postings, hubs, "x.node <> y.node"), sets))
+    tried = stored(_pairs(postings, hubs, "x.node <> y.node"), "tried")
+    labels = connected_components(_verified(tried, sets))
 
     placed = postings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     placed = stored(placed, "placed")
@@ -236,7 +243,7 @@ def _link(sets: DataFrame, postings: DataFrame) -> DataFrame:
     largest = stored(largest.where("labels > 1").select("shingle", F.col("m.label").alias("main")), "largest")
     open_groups = placed.join(largest, "shingle")
     outside = open_groups.where("label <> main")
-    pairs = stored(_pairs(outside, open_groups, "x.label <> y.label"), "pairs")
+    pairs = stored(_pairs(outside, open_groups, "x.label <> y.label").join(tried, ["a", "b"], "left_anti"), "pairs")
     links = _verified(pairs, sets)
     names = [labels.select(F.col("node").alias(c), F.col("label").alias(f"{c}_label")) for c in ("a", "b")]
     links = links.join(names[0], "a", "left").join(names[1], "b", "left")

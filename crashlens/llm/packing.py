@@ -2,11 +2,15 @@
 
 Every task tokenizes its documents, cuts those longer than a sequence and packs
 the pieces locally: longest first, each into the fullest sequence that still
-has room. It settles nearly all its sequences and passes on the `OPEN` emptiest.
-These are merged as a tree: groups of `FAN` tasks bring theirs together, treat
-each as one item, pack again by best fit and pass on as many as one task did. So
-no task ever holds more than its own documents or `FAN * OPEN` sequences, and
-the number of rounds is the logarithm of the number of tasks.
+has room. Sequences that are nearly full are settled. The others are taken apart,
+as the pieces that would fill them may lie in other tasks: one task may hold only
+long texts, another only short ones.
+
+What is left is merged by its lengths. Pieces of one length are interchangeable,
+so a table of how many there are of each, which has no more rows than a sequence
+has tokens, is enough to pack all of them together by best fit. Every piece then
+looks its place up by its length and its number among the pieces of that length. No
+task holds more than its own documents and this table, however much is left.
 
 A document's tokens are its ids and an end id. Defined cases: null and empty
 texts are the end id alone; rows that repeat are packed as often as they occur;
@@ -21,15 +25,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.chunks import library_tokens
 from crashlens.llm.shared import id_and_text, stored
 
-OPEN = 64
-FAN = 16
-_PLACES = ("sequence_id", "offset", "open", "task")
+#: Share of a sequence that may stay empty when it is settled.
+ROOM = 0.01
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,13 +58,50 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, np.array(fill, dtype=np.int64)
 
 
-def _settle(bins: np.ndarray, fill: np.ndarray, capacity: int, level: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sequence ids, which stay open (the emptiest, unless full), and the task's number."""
-    task = TaskContext.get().partitionId()
-    is_open = np.zeros(len(fill), dtype=bool)
-    is_open[np.argsort(fill, kind="stable")[:OPEN]] = True
-    is_open &= fill < capacity
-    return (((level << 24) + task) << 32) + bins, is_open[bins], task
+def best_fit_by_length(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Pack many pieces of few lengths as :func:`best_fit` would, all of one length at a time.
+
+    Columns (length, from, each, bin, offset): pieces of `length` from number `from`
+    on go `each` to a bin, into bins from `bin` on, the first at `offset`.
+    """
+    with_room: dict[int, list[tuple[int, int]]] = {}  # stretches of bins by what they have left
+    rooms, bins, moves = 0, 0, []
+
+    def keep(room: int, first: int, size: int) -> None:
+        nonlocal rooms
+        if size and room:
+            with_room.setdefault(room, []).append((first, size))
+            rooms |= 1 << room
+
+    for length in sorted(counts, reverse=True):
+        number, left = 0, counts[length]
+        while left:
+            fitting = rooms >> length
+            if fitting:
+                room = length + (fitting & -fitting).bit_length() - 1
+                first, size = with_room[room].pop()
+                if not with_room[room]:
+                    rooms ^= 1 << room
+            else:
+                room, first, size = capacity, bins, -(-left // (capacity // length))
+                bins += size
+            each = min(room // length, left)
+            used = min(size, left // each)
+            moves.append((length, number, each, first, capacity - room))
+            keep(room - each * length, first, used)
+            keep(room, first + used, size - used)
+            number, left = number + used * each, left - used * each
+    return np.array(moves, dtype=np.int64).reshape(-1, 5)
+
+
+def _numbered(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The number of each piece among those of its length; `seen` counts them."""
+    order = np.argsort(lengths, kind="stable")
+    ordered = lengths[order]
+    number = np.empty(len(lengths), np.int64)
+    number[order] = np.arange(len(lengths)) - np.searchsorted(ordered, ordered) + seen[ordered]
+    seen += np.bincount(lengths, minlength=len(seen))
+    return number
 
 
 def _pack_documents(path: str, end_id: int, capacity: int):
@@ -82,35 +122,37 @@ def _pack_documents(path: str, end_id: int, capacity: int):
                 columns.append(np.column_stack([piece, start, length, np.array(crc, dtype=np.int64)]))
         if not ids_of:
             return
-        table = np.concatenate(columns)
+        table, task = np.concatenate(columns), TaskContext.get().partitionId()
         bins, offsets, fill = best_fit(table[:, 2], capacity)
-        sequence, is_open, task = _settle(bins, fill, capacity, 0)
-        names = ["doc_id", "piece", "start", "length", "ids_crc32", *_PLACES]
-        arrays = [pa.concat_arrays(ids_of), *[pa.array(c) for c in table.T], pa.array(sequence), pa.array(offsets), pa.array(is_open)]
+        left = np.flatnonzero((capacity - fill > ROOM * capacity)[bins])
+        number = np.full(len(table), -1)
+        number[left] = _numbered(table[left, 2], np.zeros(capacity + 1, np.int64))
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "task", "number"]
+        arrays = [pa.concat_arrays(ids_of), *[pa.array(c) for c in table.T], pa.array((task << 32) + bins), pa.array(offsets)]
         arrays[1] = arrays[1].cast(pa.int32())
-        yield from pa.Table.from_arrays([*arrays, pa.array(np.full(len(table), task))], names).to_batches(20_000)
+        yield from pa.Table.from_arrays([*arrays, pa.array(np.full(len(table), task)), pa.array(number)], names).to_batches(20_000)
 
     return run
 
 
-def _merge_open(capacity: int, level: int):
+def _look_up(moves: np.ndarray):
+    """Places of the pieces that were packed by length; their sequences have negative ids."""
+    moves = moves[np.lexsort((moves[:, 1], moves[:, 0]))]
+    keys = (moves[:, 0] << 44) + moves[:, 1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        _, item = np.unique(table["sequence_id"].to_numpy(), return_inverse=True)
-        lengths = np.bincount(item, weights=table["length"].to_numpy()).astype(np.int64)
-        bins, offsets, fill = best_fit(lengths, capacity)
-        sequence, is_open, task = _settle(bins, fill, capacity, level)
-        new = [sequence[item], table["offset"].to_numpy() + offsets[item], is_open[item], np.full(len(item), task)]
-        for name, values in zip(_PLACES, new, strict=True):
-            table = table.set_column(table.schema.get_field_index(name), name, pa.array(values))
-        yield from table.to_batches(20_000)
+        for batch in batches:
+            length, number = batch.column("length").to_numpy(), batch.column("number").to_numpy()
+            _, start, each, first, offset = moves[np.searchsorted(keys, (length << 44) + number, side="right") - 1].T
+            bins, turn = np.divmod(number - start, each)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(-1 - first - bins), pa.array(offset + turn * length)], _RESULT)
 
     return run
 
 
+_RESULT = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """`(doc_id, piece, start, length, ids_crc32, sequence_id, offset)`, one row per piece.
 
@@ -119,21 +161,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     """
     docs = id_and_text(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint, open boolean, task bigint"
-    packed = stored(docs.mapInArrow(_pack_documents(tokenizer, end_id, capacity), schema), "packed")
-    done, level = [packed.where("not open")], 1
-    waiting = packed.where("open")
-    while True:
-        tasks = waiting.agg(F.countDistinct("task")).first()[0]
-        if tasks <= 1:
-            break
-        groups = -(-tasks // FAN)
-        together = waiting.withColumn("group", F.col("task") % groups)
-        merged = together.repartition(groups, "group").drop("group").mapInArrow(_merge_open(capacity, level), schema)
-        merged = stored(merged, "merged")
-        done.append(merged.where("not open"))
-        waiting, level = merged.where("open"), level + 1
-    result = waiting
-    for part in done:
-        result = result.union(part)
-    return result.drop("open", "task")
+    schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    packed = stored(docs.mapInArrow(_pack_documents(tokenizer, end_id, capacity), f"{schema}, task bigint, number bigint"), "packed")
+    left = packed.where("number >= 0")
+    # One row per task and length; numbers start anew in each task.
+    counts = left.groupBy("task", "length").agg((F.max("number") + 1).alias("pieces"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored(counts.select("task", "length", "pieces", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("earlier")), "lengths")
+    totals = {r.length: r.pieces for r in counts.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}  # at most `capacity` rows
+    numbered = left.join(counts.drop("pieces"), ["task", "length"]).withColumn("number", F.col("number") + F.col("earlier"))
+    merged = numbered.select(*_RESULT, "number").mapInArrow(_look_up(best_fit_by_length(totals, capacity)), schema)
+    return packed.where("number < 0").select(*_RESULT).union(merged)

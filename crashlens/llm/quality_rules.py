@@ -70,7 +70,7 @@ def _covered(runs: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
-    """Per document its counts, verdicts and `clean_text`, the lines that stay.
+    """Per document its counts, verdicts and `clean_text`: the lines that stay, or the text as it is if all do.
 
     Columns: `doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, clean_text`.
@@ -79,8 +79,9 @@ def judge_documents(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
-    """The rows of `docs` that are not rejected, with all their columns."""
-    return _judged(docs, most_lost).where("kept").select("row.*")
+    """The rows of `docs` that are not rejected, with all their columns and without their bad lines."""
+    clean = [F.col("clean_text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    return _judged(docs, most_lost).where("kept").select(*clean)
 
 
 def _judged(docs: DataFrame, most_lost: float) -> DataFrame:
@@ -104,7 +105,7 @@ def _judged(docs: DataFrame, most_lost: float) -> DataFrame:
         repeats.cast("long").alias("n_repeat_words"),
         F.char_length(F.array_join("lines", "")).alias("before"),
         F.char_length(F.array_join("good", "")).alias("after"),
-        F.array_join("good", "\n").alias("clean_text"),
+        F.when(F.size("good") == F.size("lines"), F.col("text")).otherwise(F.array_join("good", "\n")).alias("clean_text"),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)

@@ -19,7 +19,7 @@ from crashlens.llm import vector_clusters as clusters
 from crashlens.llm import window_packing
 from crashlens.llm.shared import read_documents, scratch_path
 
-#: Share of the words that each language should have.
+#: Share of the tokens that each language should have.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 
@@ -53,7 +53,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages of 50 words or more that a document shares with another."""
+    """Passages of 50 words or more that a document shares with others, each once."""
     return passages.shared_passages(read_documents(spark, folder))
 
 
@@ -75,7 +75,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to read each document so that languages get their target shares."""
     docs = read_documents(spark, folder)
-    return mixing.mix_documents(docs, language_labels(docs, read_labels(spark, folder)), LANGUAGE_WEIGHTS)
+    return mixing.mix_documents(docs, language_labels(docs, read_labels(spark, folder)), LANGUAGE_WEIGHTS, tokenizer=tokenizer_file("word_bpe_49k.json"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,22 +1,13 @@
-"""Intermediate tables in the folder that all executors share."""
+"""How the corpus operators read documents and keep intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.session import scratch_path
+from crashlens.session import scratch_path, stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a fresh folder under ``spark.checkpoint.dir`` and read it back.
-
-    This cuts the lineage: if an executor is lost later on, its tasks read the
-    files again instead of computing everything anew.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["id_and_text", "read_documents", "scratch_path", "stored"]
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
