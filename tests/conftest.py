@@ -50,8 +50,9 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with one view per crash table of ``folder``, the skewed extract included."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in [*TABLE_NAMES, *(f"hot_{t}" for t in TABLE_NAMES if t != "restrictions")]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for path in sorted(Path(folder).glob("*.parquet")):
+        if path.stem.removeprefix("hot_") in TABLE_NAMES:
+            con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
