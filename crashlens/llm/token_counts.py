@@ -3,11 +3,17 @@
 The vocabulary is a byte-pair model file of the sentencepiece library. Texts
 are cut between any two ASCII characters that stand side by side in no symbol
 of the vocabulary, as no merge can reach across; each distinct piece is merged
-once. The symbols of
-all new pieces lie one after another in one ragged numpy array. Each round finds
-the lowest-rank pair of every piece and merges it, in all pieces at the same
-time, until no piece has a pair left; the surviving symbols are counted. Pieces
-of more than `LONG` symbols would need as many rounds, so they use a heap.
+once. Pieces are cut further wherever two characters stand side by side in no
+symbol, which leaves short sequences in any script. All of them lie one after
+another in one ragged numpy array. Each round finds the lowest-rank pair of
+every sequence and merges it, in all sequences at the same time, until none has
+a pair left; the surviving symbols are counted.
+
+A sequence of more than `LONG` symbols would need as many rounds. There each
+round merges every pair that is the lowest as far as a symbol can reach, since
+no merge further away can change it, so the rounds do not grow with the length.
+(They do in one rare case: thousands of letters that repeat one short pattern
+without a space, if its merges depend on each other from left to right.)
 
 Defined cases: null and empty texts have 0 tokens; characters outside the
 vocabulary count one token per byte; texts that spell special tokens are
@@ -16,8 +22,7 @@ ordinary text; other columns are ignored.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +63,15 @@ class MergeTable:
         for word, i in words.items():
             if len(word) == 1:
                 self.of_char[ord(word)] = i
+        beside = {ord(a) << 32 | ord(b) for word in words for a, b in zip(word, word[1:], strict=False)}
+        self.beside = np.array([*sorted(beside), np.iinfo(np.int64).max], dtype=np.int64)
+        self.reach = 2 * max(map(len, words), default=1)
+        # Ranks whose merges never make a pair of the same or a lower rank possible.
+        self.rising = np.bincount([ranks[-model.get_score(i)] for i in words.values()], minlength=len(ranks)) == 1
+        for key, (rank, _) in merges.items():
+            for part in divmod(key, self.size):
+                of_part = ranks[-model.get_score(part)]
+                self.rising[of_part] &= rank > of_part
         self.joined = np.ones((256, 256), dtype=bool)
         self.joined[:128, :128] = False
         for word in words:
@@ -79,73 +93,74 @@ class MergeTable:
 
     def counts(self, pieces: list[str]) -> np.ndarray:
         """Number of tokens of each piece."""
-        codes = np.frombuffer("".join(pieces).replace(" ", MARK).encode("utf-32-le"), dtype=np.uint32)
+        codes = np.frombuffer("".join(pieces).replace(" ", MARK).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
         piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
         symbol = self.of_char[codes]
-        unknown = symbol < 0
         width = 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
-        total = np.bincount(piece, weights=unknown * (width - 1), minlength=len(pieces)).astype(np.int64)
-        lengths = np.bincount(piece, minlength=len(pieces))
-        for i in np.flatnonzero(lengths > LONG):
-            total[i] += self._merge_long(symbol[piece == i])
-        short = lengths[piece] <= LONG
-        return total + self._merge_together(symbol[short], piece[short], len(pieces))
-
-    def _merge_together(self, symbol: np.ndarray, piece: np.ndarray, pieces: int) -> np.ndarray:
-        left = np.zeros(pieces, dtype=np.int64)
+        # Every symbol is one token, a character without a symbol one per byte; each merge takes one away.
+        total = np.bincount(piece, weights=np.where(symbol < 0, width, 1), minlength=len(pieces)).astype(np.int64)
+        apart = np.ones(len(codes), dtype=bool)
+        pair = codes[:-1] << 32 | codes[1:]
+        apart[1:] = (self.beside[np.searchsorted(self.beside, pair)] != pair) | (piece[1:] != piece[:-1])
+        sequence = np.cumsum(apart) - 1
+        lengths = np.bincount(sequence)
+        for chosen, lowest in (((lengths > 1) & (lengths <= LONG), self._lowest_of_each), (lengths > LONG, self._lowest_in_reach)):
+            inside = chosen[sequence]
+            total -= self._merge(symbol[inside], sequence[inside], piece[inside], len(pieces), lowest)
+        return total
+
+    def _merge(self, symbol: np.ndarray, sequence: np.ndarray, piece: np.ndarray, pieces: int, lowest: Callable) -> np.ndarray:
+        """Merge all sequences to the end; returns the number of merges in each piece."""
+        done = np.zeros(pieces, dtype=np.int64)
 
         def pairs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             after = np.minimum(at + 1, len(symbol) - 1)
             rank, merged = self.look_up(symbol[at], symbol[after])
-            return np.where((after > at) & (piece[after] == piece[at]), rank, _NONE), merged
+            return np.where((after > at) & (sequence[after] == sequence[at]), rank, _NONE), merged
 
         rank, merged = pairs(np.arange(len(symbol)))
         while len(symbol):
-            starts = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1]]))
-            sizes = np.diff(np.append(starts, len(symbol)))
-            lowest = np.minimum.reduceat(rank, starts)
-            over = lowest == _NONE
-            left[piece[starts[over]]] = sizes[over]
-            if over.all():
+            best, stay = lowest(rank, sequence)
+            if not len(best):
                 break
-            best = np.flatnonzero((rank == np.repeat(lowest, sizes)) & (rank != _NONE))
-            best = best[np.concatenate([[True], piece[best[1:]] != piece[best[:-1]]])]  # the first of each piece
+            done += np.bincount(piece[best], minlength=pieces)
             symbol[best] = merged[best]
-            stay = np.repeat(~over, sizes)
             stay[best + 1] = False
             moved = (np.cumsum(stay) - 1)[best]
-            symbol, piece, rank, merged = symbol[stay], piece[stay], rank[stay], merged[stay]
+            symbol, sequence, piece, rank, merged = (x[stay] for x in (symbol, sequence, piece, rank, merged))
             touched = np.concatenate([moved, moved[moved > 0] - 1])
             rank[touched], merged[touched] = pairs(touched)
-        return left
-
-    def _merge_long(self, symbol: np.ndarray) -> int:
-        """The same merges for one long piece, by a heap of candidate pairs."""
-        count, alive = len(symbol), len(symbol)
-        symbols, after, before = symbol.tolist(), list(range(1, count + 1)), list(range(-1, count - 1))
-        rank, merged = self.look_up(symbol[:-1], symbol[1:])
-        heap = [(r, i, symbols[i], symbols[i + 1], m) for i, (r, m) in enumerate(zip(rank.tolist(), merged.tolist(), strict=True)) if r != _NONE]
-        heapq.heapify(heap)
-
-        def push(i: int, j: int) -> None:
-            if i >= 0 and j < count:
-                r, m = self.look_up(np.array([symbols[i]]), np.array([symbols[j]]))
-                if r[0] != _NONE:
-                    heapq.heappush(heap, (int(r[0]), i, symbols[i], symbols[j], int(m[0])))
-
-        while heap:
-            _, i, a, b, m = heapq.heappop(heap)
-            j = after[i]
-            if symbols[i] != a or j >= count or symbols[j] != b:
-                continue
-            symbols[i], symbols[j] = m, -2
-            after[i] = after[j]
-            if after[j] < count:
-                before[after[j]] = i
-            alive -= 1
-            push(before[i], i)
-            push(i, after[i])
-        return alive
+        return done
+
+    def _lowest_of_each(self, rank: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first lowest-rank pair of every sequence, and which symbols belong to sequences that have one."""
+        starts = np.flatnonzero(np.concatenate([[True], sequence[1:] != sequence[:-1]]))
+        sizes = np.diff(np.append(starts, len(rank)))
+        lowest = np.repeat(np.minimum.reduceat(rank, starts), sizes)
+        best = np.flatnonzero((rank == lowest) & (rank != _NONE))
+        return best[np.diff(sequence[best], prepend=-1) != 0], lowest != _NONE
+
+    def _lowest_in_reach(self, rank: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs that go before any other within reach on either side, and which symbols belong to sequences that have one.
+
+        Pairs of equal rank go from left to right. In a chain of them, where each
+        shares a symbol with the next, that takes every other pair from the first on.
+        """
+        place = np.arange(len(rank))
+        mergeable = rank != _NONE
+        rising = self.rising[np.where(mergeable, rank, 0)]
+        order = rank.astype(np.int64) * (len(rank) + 1) + np.where(rising, 0, place)
+        lowest = np.concatenate([np.full(self.reach, np.iinfo(np.int64).max), order])
+        seen, window = 1, 2 * self.reach + 1
+        while seen < window:
+            step = min(seen, window - seen)
+            lowest[:-step] = np.minimum(lowest[:-step], lowest[step:])
+            seen += step
+        first = mergeable & (order == lowest[: len(rank)])
+        chain = np.maximum.accumulate(np.where(np.diff(rank, prepend=-1) != 0, place, 0))
+        held_up = np.maximum.accumulate(np.where(first, -1, place))
+        best = np.flatnonzero(first & (held_up < chain) & ((place - chain) % 2 == 0))
+        return best, np.isin(sequence, np.unique(sequence[mergeable]))
 
 
 _memories: dict[str, PieceMemory] = {}
