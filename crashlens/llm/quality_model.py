@@ -8,8 +8,8 @@ of it to the feature's lookup table. Then pairs of the most useful features get
 tables of their own in the same way. A score is the sum of the looked-up values,
 turned into a probability, so scoring is one addition per feature and document.
 
-The model is fitted in the program on a bounded sample of labelled documents
-(`most` per label); every document is scored where it lies.
+The model is fitted in the program on those numbers of a bounded sample of
+labelled documents (`most` per label); every document is scored where it lies.
 
 Defined cases: null and empty texts are scored by their zero counts; if the
 sample lacks one of the labels, all documents get the same score; rows that
@@ -139,13 +139,22 @@ def fit(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, most_bins: in
     return model
 
 
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch.column("text")):
+            rows = batch.slice(part.first, part.texts)
+            features = pa.array(list(describe(part)), type=pa.list_(pa.float64()))
+            numbers = [rows.column(name).cast(pa.float64()) for name in ("label", "weight")]
+            yield pa.RecordBatch.from_arrays([rows.column("id").cast(pa.string()), *numbers, features], ["id", "label", "weight", "features"])
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, most: int = 8000, threshold: float = 0.3) -> DataFrame:
     """`(doc_id, held_out, score, predicted)` per document; `score` is the probability of `quality` = 1."""
     sample = labelled_sample(docs, labels, "quality", most)
-    target = sample["label"].to_numpy().astype(float)
-    texts = sample["text"].combine_chunks()
-    if len(target) and 0 < target.mean() < 1:
-        model = fit(np.concatenate([describe(p) for p in slices(texts)]), target, sample["weight"].to_numpy())
+    # At most 2 * most rows, each of `FEATURES` and two numbers more.
+    known = sample.mapInArrow(_described, "id string, label double, weight double, features array<double>").orderBy("id").toPandas()
+    if known["label"].nunique() == 2:
+        model = fit(np.stack(known["features"]), known["label"].to_numpy(), known["weight"].to_numpy() / known["weight"].mean())
     else:
         model = AdditiveModel([np.zeros(0)] * len(FEATURES), 0.0, [np.zeros(1)] * len(FEATURES))
 

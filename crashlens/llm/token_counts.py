@@ -160,7 +160,9 @@ class MergeTable:
         chain = np.maximum.accumulate(np.where(np.diff(rank, prepend=-1) != 0, place, 0))
         held_up = np.maximum.accumulate(np.where(first, -1, place))
         best = np.flatnonzero(first & (held_up < chain) & ((place - chain) % 2 == 0))
-        return best, np.isin(sequence, np.unique(sequence[mergeable]))
+        alive = np.zeros(sequence[-1] + 1, dtype=bool)
+        alive[sequence[mergeable]] = True
+        return best, alive[sequence]
 
 
 _memories: dict[str, PieceMemory] = {}

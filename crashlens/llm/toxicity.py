@@ -8,8 +8,8 @@ other; repeated evidence counts once. Its posterior labels then train a linear
 classifier on the votes and their numbers, which scores every document.
 
 Abusive words are found on one half of a bounded sample of labelled documents;
-the voters' accuracies come from the other half. Both stay in the program; all
-documents are scored where they lie.
+the voters' accuracies come from the other half. Both halves are read where they
+lie; only the abusive words and the other half's votes reach the program.
 
 Defined cases: null and empty texts get no votes and the score of a text
 without any; without labelled documents of both kinds only the list and the
@@ -92,27 +92,27 @@ def features(votes: np.ndarray) -> np.ndarray:
     return np.column_stack([votes > 0, np.log1p(votes)]).astype(float)
 
 
-def abusive(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, least: int = 4, purity: float = 0.9) -> list[np.ndarray]:
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per voter and word or beginning: how many toxic documents hold it, their weight and that of all that do."""
+    for batch in batches:
+        toxic, weights = (batch.column(name).to_numpy().astype(float) for name in ("label", "weight"))
+        for part in slices(batch.column("text")):
+            for voter, code in enumerate(word_marks(part)):
+                held = np.unique(np.column_stack([code, part.text.astype(np.uint64)])[code != 0], axis=0)
+                codes, place = np.unique(held[:, 0], return_inverse=True)
+                row = part.first + held[:, 1].astype(int)
+                sums = [np.bincount(place, weights=x[row], minlength=len(codes)).astype(float) for x in (toxic, toxic * weights, weights)]
+                columns = [np.full(len(codes), voter, dtype=np.int32), codes.view(np.int64), *sums]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["voter", "code", "toxic", "inside", "total"])
+
+
+def abusive(sample: DataFrame, least: int = 4, purity: float = 0.9) -> list[np.ndarray]:
     """Hashes of words and beginnings held by `least` toxic documents or more, which are `purity` of those that hold them by weight."""
-    held: list[list[np.ndarray]] = [[] for _ in range(1 + len(BEGINNINGS))]
-    for part in slices(texts):
-        row = part.first + part.text
-        for found, code in zip(held, word_marks(part), strict=True):
-            order = np.lexsort((code, part.text))
-            code, text, held_by = code[order], part.text[order], row[order]
-            new = np.ones(len(code), dtype=bool)
-            new[1:] = (code[1:] != code[:-1]) | (text[1:] != text[:-1])
-            new &= code != 0
-            found.append(np.column_stack([code[new], held_by[new].astype(np.uint64)]))
-    out = []
-    for found in held:
-        rows = np.concatenate(found) if found else np.zeros((0, 2), np.uint64)
-        codes, place = np.unique(rows[:, 0], return_inverse=True)
-        holder = rows[:, 1].astype(int)
-        bad, weight = toxic[holder], weights[holder]
-        count, inside, total = (np.bincount(place, weights=x, minlength=len(codes)) for x in (bad, weight * bad, weight))
-        out.append(codes[(count >= least) & (inside >= purity * total)])
-    return out
+    held = sample.mapInArrow(_holders, "voter int, code bigint, toxic double, inside double, total double")
+    held = held.groupBy("voter", "code").agg(*[F.sum(name).alias(name) for name in ("toxic", "inside", "total")])
+    # Words of a bounded sample, and of these only the abusive ones.
+    found = held.where((F.col("toxic") >= least) & (F.col("inside") >= purity * F.col("total"))).select("voter", "code").toPandas()
+    return [np.sort(found["code"][found["voter"] == voter].to_numpy(np.int64).view(np.uint64)) for voter in range(1 + len(BEGINNINGS))]
 
 
 def label_model(fired: np.ndarray, weights: np.ndarray, share: float, rounds: int = 50) -> np.ndarray:
@@ -149,27 +149,37 @@ def linear_classifier(rows: np.ndarray, target: np.ndarray, weights: np.ndarray,
     return found[:-1], float(found[-1])
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
+def fit(sample: DataFrame) -> ToxicityModel:
+    """Learn from `(id, text, label, weight)`."""
     listed = next(slices(pa.array([" ".join(INSULTS)])))
-    known = [np.unique(word_marks(listed)[0])]
-    half = np.arange(len(toxic)) % 2 == 0
-    enough = len(toxic) and 0 < toxic.mean() < 1
-    known += abusive(texts.filter(pa.array(half)), toxic[half], weights[half]) if enough else [np.zeros(0, np.uint64)] * (1 + len(BEGINNINGS))
-    model = ToxicityModel(known, np.zeros(2 * len(VOTERS)), 0.0)
-    if not enough:
-        model.weights[: len(VOTERS) - 1], model.bias = 2.0, -1.0
+    insults = np.unique(word_marks(listed)[0])
+    half = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2))
+    model = ToxicityModel([insults, *abusive(sample.where(half == 0))], np.zeros(2 * len(VOTERS)), 0.0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                rows = batch.slice(part.first, part.texts)
+                votes = pa.array(list(model.votes(part).astype(float)), type=pa.list_(pa.float64()))
+                numbers = [rows.column(name).cast(pa.float64()) for name in ("label", "weight")]
+                yield pa.RecordBatch.from_arrays([rows.column("id").cast(pa.string()), *numbers, votes], ["id", "label", "weight", "votes"])
+
+    # One row of a dozen numbers per document of a bounded sample.
+    known = sample.where(half == 1).mapInArrow(run, "id string, label double, weight double, votes array<double>").orderBy("id").toPandas()
+    if known["label"].nunique() < 2:
+        model = ToxicityModel([insults] + [np.zeros(0, np.uint64)] * (1 + len(BEGINNINGS)), model.weights, -1.0)
+        model.weights[: len(VOTERS) - 1] = 2.0
         return model
-    votes = np.concatenate([model.votes(p) for p in slices(texts.filter(pa.array(~half)))])
-    share = float(np.clip(np.average(toxic[~half], weights=weights[~half]), 0.01, 0.99))
-    posterior = label_model((votes > 0).astype(float), weights[~half], share)
-    model.weights, model.bias = linear_classifier(features(votes), posterior, weights[~half])
+    votes, weights = np.stack(known["votes"]), known["weight"].to_numpy() / known["weight"].mean()
+    share = float(np.clip(np.average(known["label"], weights=weights), 0.01, 0.99))
+    posterior = label_model((votes > 0).astype(float), weights, share)
+    model.weights, model.bias = linear_classifier(features(votes), posterior, weights)
     return model
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000, threshold: float = 0.5) -> DataFrame:
     """`(doc_id, held_out, score, predicted)` per document; a higher `score` means likelier toxic."""
-    sample = labelled_sample(docs, labels, "toxic", most)
-    model = fit(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool), sample["weight"].to_numpy())
+    model = fit(labelled_sample(docs, labels, "toxic", most))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
