@@ -4,15 +4,18 @@ Texts are equal when they are identical after lower-casing A-Z. Of equal texts
 the row with the largest `doc_id` stays.
 
 The index maps a 64-bit hash of a text to the texts that have it. Its directory
-is addressed by the leading bits of the hash. It starts with one bucket and
-doubles wherever a bucket would hold more than its capacity, so buckets are
-even whatever the hash values; the directory has at most 2**16 cells at any
-size of input, because the capacity follows the number of rows. Each bucket is
-a range of hashes. Texts are grouped by hash and bytes, which settles texts that
-share a hash; the groups, one entry per text, are then sorted into their buckets
-and written to files in the shared folder. Rows look up their entry. Copies are
-combined where they are read, so a text that makes up a third of all rows is
-sent a few times only.
+is addressed by the leading bits of the hash. It starts with one bucket, and a
+bucket over its capacity is split by doubling the directory there, so that
+buckets are even. The capacity follows the number of rows, which keeps the
+directory within 2**18 cells at any size of input.
+
+Each bucket is a range of hashes, and each task owns some of these ranges. The
+texts go to their owner, which chains those with the same hash, compares their
+bytes and writes one entry for each different text to files in the shared
+folder. Rows then look up their entry. A bucket that no split can bring under
+its capacity holds a text with very many copies: there copies are combined where
+they are read, so that the owner gets a few rows even if one text makes up a
+third of the corpus.
 
 Defined cases: null counts as empty text, and all empty texts are equal; of
 rows that repeat both `doc_id` and text one stays; other columns are ignored.
@@ -20,13 +23,13 @@ rows that repeat both `doc_id` and text one stays; other columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.shared import id_and_text, stored
 
-CELL_BITS = 16
-BUCKETS = 4096
+CELL_BITS = 18
+BUCKETS = 1 << 15
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -54,23 +57,38 @@ def split_buckets(counts: dict[int, int], capacity: int, bits: int = CELL_BITS)
     return sorted(done)
 
 
+def _directory(spark: SparkSession, counts: dict[int, int], buckets: int) -> DataFrame:
+    """`(cell, bucket, overfull)` for every cell."""
+    capacity = max(1, -(-sum(counts.values()) // buckets))
+    split = [
+        (bucket, low, high, low == high and counts.get(low, 0) > capacity)
+        for bucket, (low, high, _) in enumerate(split_buckets(counts, capacity))
+    ]
+    listed = spark.createDataFrame(split, "bucket int, low int, high int, overfull boolean")
+    return listed.select(F.explode(F.sequence("low", "high")).alias("cell"), "bucket", "overfull")
+
+
+def _owned_entries(texts: DataFrame, directory: DataFrame) -> DataFrame:
+    """One entry per different text, made by the task that owns its bucket and in the order of the hashes."""
+    placed = texts.join(F.broadcast(directory), _cell(F.col("key")) == F.col("cell"))
+    chain = ["bucket", "key", "text"]
+    single = placed.where("not overfull").select(*chain, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    combined = placed.where("overfull").groupBy(*chain).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # The tasks that own the ranges chain what they got; nothing is sent again for that.
+    chained = single.union(combined).repartitionByRange("bucket", "key").groupBy(*chain)
+    entries = chained.agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    return entries.select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size").sortWithinPartitions("bucket", "key")
+
+
 def exact_copies(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """`(doc_id, keep_id, group_size, kept, text_sha256)` for every row."""
     texts = id_and_text(docs).select("doc_id", F.translate("text", _UPPER, _UPPER.lower()).alias("text"))
     texts = texts.select("doc_id", "text", F.xxhash64("text").alias("key"))
     rows = stored(texts.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256")), "fingerprints")
 
-    # At most 2**16 pairs of numbers, whatever the input.
+    # At most 2**18 pairs of numbers, whatever the input.
     counts = {r.cell: r.rows for r in rows.groupBy(_cell(F.col("key")).alias("cell")).agg(F.count("*").alias("rows")).collect()}
-    split = split_buckets(counts, max(1, -(-sum(counts.values()) // buckets)))
-    directory = rows.sparkSession.createDataFrame(
-        [(cell, bucket) for bucket, (low, high, _) in enumerate(split) for cell in range(low, high + 1)], "cell int, bucket int"
-    )
-
-    chained = texts.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = chained.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-    owned = entries.join(F.broadcast(directory), _cell(F.col("key")) == F.col("cell")).drop("cell")
-    index = stored(owned.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "index")
+    index = stored(_owned_entries(texts, _directory(rows.sparkSession, counts, buckets)), "index")
 
     again = F.row_number().over(Window.partitionBy("doc_id", "text_sha256").orderBy("key"))
     numbered = stored(rows.withColumn("again", again), "numbered")
