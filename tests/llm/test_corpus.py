@@ -279,6 +279,13 @@ def test_mix_meets_targets(spark):
     assert Counter(r.doc_id for r in again.collect()) == Counter(copies)
 
 
+def test_mix_learns_from_every_label(spark):
+    docs = spark.range(24_000).selectExpr("id as doc_id", "'word' as text")
+    taught = mixing._evidence(docs, docs.selectExpr("doc_id", "if(doc_id % 4 = 0, 'y', 'x') as domain"), ["x", "y"]).collect()
+    x, y = (np.log((n + 0.5) / (n + 0.5 * mixing.BINS)) for n in (18_000, 6_000))
+    assert any(r.e0 == pytest.approx((x - y) / 2) for r in taught)
+
+
 @pytest.mark.parametrize("kind", ["quality", "toxic"])
 def test_models_on_held_out_documents(spark, kind):
     rng = Random(7)
