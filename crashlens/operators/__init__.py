@@ -1,6 +1,6 @@
 """Reusable relational building blocks: ranking, pair counting, latest version, sketches."""
 
-from crashlens.operators.latest import latest_per_key, split_by_feed
+from crashlens.operators.latest import latest_per_key, split_by_feed, with_next
 from crashlens.operators.pairs import combination_counts, count_combinations_by, reduce_side
 from crashlens.operators.ranking import (
     count_by,
@@ -26,5 +26,6 @@ __all__ = [
     "split_by_feed",
     "top_k",
     "top_per_group",
+    "with_next",
     "with_position",
 ]

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.latest import latest_per_key, split_by_feed
+from crashlens.operators.latest import split_by_feed, with_next
 from crashlens.schema import COLUMNS, VEHICLE
 from crashlens.sinks.writer import write_result
 from crashlens.sources.tables import require_columns
@@ -30,9 +30,9 @@ def vehicle_versions(units: DataFrame) -> DataFrame:
     Rows of a vehicle that share a load time are one version; of different ones
     the greatest by all columns stays.
     """
-    one_each = latest_per_key(units, [*VEHICLE, "LOAD_TS"], order_by="UNIT_DESC_ID")
-    following = F.lead("LOAD_TS").over(Window.partitionBy(*VEHICLE).orderBy("LOAD_TS"))
-    return one_each.withColumn("valid_to", following).withColumnRenamed("LOAD_TS", "valid_from")
+    last_of_version = F.col("next").isNull() | ~F.col("next.LOAD_TS").eqNullSafe(F.col("LOAD_TS"))
+    versions = with_next(units, VEHICLE).where(last_of_version)
+    return versions.withColumn("valid_to", F.col("next.LOAD_TS")).drop("next").withColumnRenamed("LOAD_TS", "valid_from")
 
 
 def merge_history(feed: DataFrame, target: str, previous: str | None = None) -> DataFrame:

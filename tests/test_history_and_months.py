@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens import catalog
+from crashlens.operators import latest
 from crashlens.plans import history, month_store, pair_counts, reconcile, summaries
 from crashlens.plans.current_units import current_units
 from crashlens.sources.tables import MissingColumnError, read_one, skewed_tables, tables_in_folder
 from tests.conftest import as_multiset, duck_for, rows_of, sql_rows
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -135,3 +137,13 @@ def test_merged_age_quantiles_are_close_to_exact_ranks(spark, folder, tmp_path):
 def test_pair_counts_equal_their_sql(spark, folder):
     got = as_multiset(rows_of(catalog.hot_crash_pair_counts(spark, folder)))
     assert got == as_multiset(sql_rows(duck_for(folder), pair_counts.HOT_CRASH_PAIR_COUNTS_SQL))
+
+
+def test_versions_are_shuffled_once(spark, small_dir):
+    plan = plan_of(history.vehicle_versions(read_one(spark, small_dir, "units")))
+    assert plan.count("Exchange") == 1
+
+
+def test_history_of_large_files_equals_its_sql(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(latest, "SMALL_FEED", 0)
+    test_history_in_pieces_equals_its_sql(spark, odd_dir, tmp_path)
