@@ -3,7 +3,7 @@
 A vehicle is ``(CRASH_ID, UNIT_NBR)``; a person adds ``PRSN_NBR``. The feed
 re-sends some rows verbatim and amends others with a later ``LOAD_TS``; the
 current state keeps, per key, the row with the greatest load time
-(:func:`latest_per_key`).
+(the one that :func:`latest_per_key` picks).
 
 A merge is one Spark job: it reads the state of the last merge and the feed file
 and writes the new state to a folder of its own. The last state is never
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.latest import latest_per_key, split_by_feed
+from crashlens.operators.latest import latest_per_key, split_by_feed, with_next
 from crashlens.plans.analyses import casualty_makes_rank_3_to_5
 from crashlens.schema import COLUMNS, KEY_COLUMNS, UNIT, VEHICLE
 from crashlens.sinks.writer import write_result
@@ -33,11 +33,15 @@ def merge_latest(feed: DataFrame, target: str, keys: Sequence[str], previous: st
     if previous is not None and previous.rstrip("/") == target.rstrip("/"):
         raise ValueError(f"a merge cannot replace the state it reads: {target}")
     spark = feed.sparkSession
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return with_next(rows, keys).where("next IS NULL").drop("next")
+
     if previous is None:
-        state = latest_per_key(feed, keys)
+        state = latest(feed)
     else:
         untouched, touched = split_by_feed(spark.read.parquet(previous), feed, keys)
-        state = untouched.unionByName(latest_per_key(touched.unionByName(feed), keys))
+        state = untouched.unionByName(latest(touched.unionByName(feed)))
     write_result(state, target)
     return spark.read.schema(feed.schema).parquet(target)
 

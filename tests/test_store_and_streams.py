@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators import latest
 from crashlens.operators.latest import latest_per_key
 from crashlens.plans.analyses import male_fatal_crashes
 from crashlens.plans.current_units import current_units, merge_persons, merge_units
@@ -122,3 +123,11 @@ def test_answers_before_the_first_batch(spark, tmp_path):
     nothing = str(tmp_path / "none")
     assert rows_of(jobs.read_male_fatal_crashes(spark, nothing)) == []
     assert rows_of(jobs.read_casualties_by_make(spark, nothing)) == []
+
+
+def test_a_large_feed_is_merged_without_looking_for_untouched_rows(spark, odd_dir, tmp_path, monkeypatch):
+    feed = spark.range(latest.SMALL_FEED + 1)
+    untouched, touched = latest.split_by_feed(spark.range(10), feed, ["id"])
+    assert (untouched.count(), touched.count()) == (0, 10)
+    monkeypatch.setattr(latest, "SMALL_FEED", 0)
+    test_merging_in_pieces_equals_merging_at_once(spark, odd_dir, tmp_path)
