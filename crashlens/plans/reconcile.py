@@ -35,9 +35,10 @@ def orphans(df: DataFrame, parents: DataFrame, keys: tuple[str, ...]) -> DataFra
     """The rows of ``df`` without a row in ``parents`` that has the same keys; a NULL key matches nothing.
 
     Parents are reduced to one row per key before they are shuffled, so a crowded
-    crash meets each of its rows once.
+    crash meets each of its rows once. Both sides are sorted by key, as there are
+    as many parents as an extract has vehicles or persons: too many to copy to every executor.
     """
-    return df.join(parents.select(*keys).distinct(), list(keys), "left_anti").select(*df.columns)
+    return df.join(parents.select(*keys).distinct().hint("merge"), list(keys), "left_anti").select(*df.columns)
 
 
 def reconcile_extract(

@@ -147,3 +147,8 @@ def test_versions_are_shuffled_once(spark, small_dir):
 def test_history_of_large_files_equals_its_sql(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(latest, "SMALL_FEED", 0)
     test_history_in_pieces_equals_its_sql(spark, odd_dir, tmp_path)
+
+
+def test_parents_are_never_copied_to_every_executor(spark, small_dir):
+    tables = tables_in_folder(spark, small_dir)
+    assert "Broadcast" not in plan_of(reconcile.orphans(tables["charges"], tables["persons"], reconcile.PERSON))
