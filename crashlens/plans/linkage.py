@@ -7,8 +7,10 @@ compared by their traits, the distinct values of a few columns:
 1. Reports of one day with the same traits are one class; a large class takes
    part in the comparison once.
 2. Traits are ordered from rare to common. Two sets that share four fifths of
-   their traits also share one of their first few, so only reports with such a trait
-   in common, on the same day or the next, are compared.
+   their traits also share a few of their first ones, so only reports with such a
+   combination in common, on the same day or the next, are compared. Most reports
+   are compared by three traits at a time: strangers of one day often share a ZIP
+   code or a make, but seldom three rare traits.
 3. Matches link reports into groups, directly or through others.
 
 Traits are told apart by 64-bit hashes.
@@ -16,7 +18,7 @@ Traits are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
@@ -43,6 +45,32 @@ def report_traits(units: DataFrame, persons: DataFrame) -> DataFrame:
     return reports.where(F.size("traits") > 0)
 
 
+def trait_combinations(traits: Column, percent: int) -> Column:
+    """Hashes of combinations of the first traits; two sets that share ``percent`` of their traits have one in common.
+
+    A set lacks at most ``spare`` of the traits that both have, so the first ``k`` they share are
+    among its first ``spare + k``. The larger of the two sets decides on ``k``, which falls with its
+    size to keep combinations few.
+    """
+    size = F.size(traits)
+
+    def shared(n: Column) -> Column:
+        return F.ceil(n * percent / 100).cast("int")
+
+    def together(n: Column) -> Column:
+        return F.least(F.when(n < 20, 3).when(n < 50, 2).otherwise(1), shared(n))
+
+    def combined(k: Column) -> Column:
+        first = F.slice(traits, 1, size - shared(size) + k)
+        after = lambda i: F.slice(first, i + 2, F.size(first))
+        pairs = F.flatten(F.transform(first, lambda a, i: F.transform(after(i), lambda b: F.xxhash64(a, b))))
+        threes = F.transform(first, lambda a, i: F.flatten(F.transform(after(i), lambda b, j: F.transform(F.slice(first, i + j + 3, F.size(first)), lambda c: F.xxhash64(a, b, c)))))
+        return F.when(k == 1, first).when(k == 2, pairs).otherwise(F.flatten(threes))
+
+    partners = F.sequence(size, F.floor(size * 100 / percent).cast("int"))
+    return F.array_distinct(F.flatten(F.transform(F.array_distinct(F.transform(partners, together)), combined)))
+
+
 def matching_reports(units: DataFrame, persons: DataFrame, percent: int = 80) -> DataFrame:
     """``(a, b, score)``: reports at most a day apart that share at least ``percent`` of their joint traits.
 
@@ -55,12 +83,11 @@ def matching_reports(units: DataFrame, persons: DataFrame, percent: int = 80) ->
     classes = stored(classes, "report-classes")
 
     size = F.size("traits")
-    needed = F.ceil(size * percent / 100)
-    first = classes.select("a", "day", size.alias("size"), F.explode(F.slice("traits", 1, (size - needed + 1).cast("int"))).alias("trait"))
-    later = first.select(F.col("a").alias("b"), F.col("size").alias("other"), F.explode(F.array("day", F.date_sub("day", 1))).alias("day"), F.col("day").alias("b_day"), "trait")
+    first = classes.select("a", "day", size.alias("size"), F.explode(trait_combinations(F.col("traits"), percent)).alias("combination"))
+    later = first.select(F.col("a").alias("b"), F.col("size").alias("other"), F.explode(F.array("day", F.date_sub("day", 1))).alias("day"), F.col("day").alias("b_day"), "combination")
     apart = (F.col("b_day") > F.col("day")) | (F.col("a") < F.col("b"))
     alike = (F.col("size") * 100 >= F.col("other") * percent) & (F.col("other") * 100 >= F.col("size") * percent)
-    pairs = first.join(later, ["trait", "day"]).where(apart & alike).select("a", "b").distinct()
+    pairs = first.join(later, ["combination", "day"]).where(apart & alike).select("a", "b").distinct()
 
     pairs = pairs.join(classes.select("a", F.col("traits").alias("x")), "a").join(classes.select(F.col("a").alias("b"), F.col("traits").alias("y")), "b")
     both = F.size(F.array_intersect("x", "y"))

@@ -129,6 +129,21 @@ def test_double_reports_equal_comparing_all(spark, tmp_path):
         assert score == pytest.approx(len(sets[a] & sets[b]) / len(sets[a] | sets[b])) and score >= 0.8
 
 
+def test_strangers_with_a_rare_trait_in_common_are_not_compared(spark):
+    rng, rows = Random(6), []
+    for size in (1, 2, 3, 5, 9, 14, 16, 19, 24, 40, 60):
+        for _ in range(20):
+            one = sorted(rng.sample(range(1000), size))
+            other = [t for t in one if rng.random() < 0.9] + rng.sample(range(1000, 1100), rng.randint(0, 1 + size // 9))
+            rows.append((one, other))
+    rows.append(([1, *range(10, 18)], [1, *range(20, 28)]))
+    found = spark.createDataFrame(rows, "x array<bigint>, y array<bigint>")
+    met = [r[0] for r in found.select(F.arrays_overlap(*[linkage.trait_combinations(F.col(c), 80) for c in "xy"])).collect()]
+    alike = [10 * len({*x} & {*y}) >= 8 * len({*x} | {*y}) for x, y in rows]
+    assert 50 < sum(alike) < len(rows) and all(m for m, a in zip(met, alike, strict=True) if a)
+    assert not met[-1]
+
+
 def test_named_queries(spark, small_dir):
     for query in (catalog.offence_factor_rules, catalog.death_risk_factors, catalog.label_cleaning, catalog.crash_extract_reconcile):
         assert query(spark, small_dir).count() > 0
