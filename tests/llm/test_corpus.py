@@ -12,7 +12,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from crashlens.llm import exact_copies, jaccard_join, mixing, packing, quality_model, quality_rules, shared_passages, token_counts, token_files, toxicity
+from crashlens.llm import exact_copies, jaccard_join, mixing, packing, quality_model, quality_rules, queries, shared_passages, token_counts, token_files, toxicity
 from crashlens.operators import components
 from crashlens.session import scratch_path, stored
 from tests.llm.corpora import corpus, sentence, texts
@@ -279,6 +279,18 @@ def test_mix_meets_targets(spark):
     assert Counter(r.doc_id for r in again.collect()) == Counter(copies)
 
 
+def test_mix_counts_the_tokens_of_every_document(spark):
+    from tokenizers import Tokenizer
+
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    texts = {1: "one word", 2: "antidisestablishmentarianism, zxqvj-zxqvj!", 3: None, 4: ""}
+    docs = corpus(spark, [*texts.items(), (1, "one word")])
+    labels = spark.createDataFrame([(1, "x"), (2, "y")], "doc_id bigint, domain string")
+    mixed = mixing.mix_documents(docs, labels, {"x": 0.5, "y": 0.5}, lengths=mixing.token_lengths(docs, path))
+    want = {i: len(Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids) + 1 for i, t in texts.items()}
+    assert {r.doc_id: r.n_tokens for r in mixed.collect()} == {**want, 1: 2 * want[1]}
+
+
 def test_mix_learns_from_every_label(spark):
     docs = spark.range(24_000).selectExpr("id as doc_id", "'word' as text")
     taught = mixing._evidence(docs, docs.selectExpr("doc_id", "if(doc_id % 4 = 0, 'y', 'x') as domain"), ["x", "y"]).collect()
