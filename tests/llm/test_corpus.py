@@ -12,7 +12,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from crashlens.llm import exact_copies, jaccard_join, mixing, packing, quality_model, quality_rules, queries, shared_passages, token_counts, token_files, toxicity
+from crashlens.llm import exact_copies, jaccard_join, mixing, packing, quality_model, quality_rules, queries, shared_passages, token_counts, token_files, toxicity, word_tokens
 from crashlens.operators import components
 from crashlens.session import scratch_path, stored
 from tests.llm.corpora import corpus, sentence, texts
@@ -291,6 +291,24 @@ def test_mix_counts_the_tokens_of_every_document(spark):
     assert {r.doc_id: r.n_tokens for r in mixed.collect()} == {**want, 1: 2 * want[1]}
 
 
+def test_tokens_for_the_mix_are_counted_without_python_tasks(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    rng, path = Random(9), queries.tokenizer_file("word_bpe_49k.json")
+    # Made-up texts with special tokens, composed characters, signs and long runs.
+    odd = ["e\u0301te\u0301 ΟΔΟΣ İ ½ ٣ 123", "a<|startoftext|>b <|endoftext|> </w>", "don't 's I'D 'dog", "的一是，不了人", "a\xa0b\u3000c\x85d", "a" * 300 + "!?" * 40]
+    odd += ["".join(rng.choice("abcdeinotrs 's12.,!é中Σ") for _ in range(300)) for _ in range(60)]
+    plans = []
+    monkeypatch.setattr(word_tokens, "stored", lambda df, name: plans.append(df) or stored(df, name))
+    found = mixing.token_lengths(corpus(spark, [*ROWS, *enumerate(odd, len(ROWS))]), path)
+    model = Tokenizer.from_file(path)
+    texts = [*(t or "" for _, t in ROWS), *odd]
+    assert {r.doc_id: r.n_tokens for r in found.collect()} == {i: len(model.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+    for df in (found, *plans):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("MapInArrow|MapInPandas|EvalPython", plan)
+
+
 def test_mix_learns_from_every_label(spark):
     docs = spark.range(24_000).selectExpr("id as doc_id", "'word' as text")
     taught = mixing._evidence(docs, docs.selectExpr("doc_id", "if(doc_id % 4 = 0, 'y', 'x') as domain"), ["x", "y"]).collect()
