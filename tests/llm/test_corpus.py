@@ -194,6 +194,32 @@ def test_excerpts_do_not_keep_holders_of_a_passage_apart(spark):
     assert {r.doc_id for r in found if r.end - r.start >= 80} == {10 * i + k for i in range(50) for k in (2, 6)}
 
 
+def test_passages_of_common_phrases_are_found(spark):
+    rng = Random(1)
+    phrases = [sentence(rng, 8).split() for _ in range(40)]
+    rows = [(1000 + i, " ".join(f"{' '.join(rng.choice(phrases))} {sentence(rng, 8)}" for _ in range(12))) for i in range(600)]
+    for i in range(30):
+        passage = [word for k in rng.sample(range(40), 8) for word in phrases[k]]
+        rows.append((2 * i, around(rng, passage)))
+        for k in range(0, 64, 8):
+            passage[k + rng.choice((0, 7))] = f"changed{k}"
+        rows.append((2 * i + 1, around(rng, passage)))
+    found = shared_passages.shared_passages(corpus(spark, rows)).collect()
+    assert {r.doc_id for r in found if r.doc_id < 1000} == set(range(60))
+
+
+def test_places_that_may_align_are_not_lost():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        words = rng.integers(2, 60000, 105).astype(np.uint16)
+        other = words.copy()
+        changed = rng.choice(np.r_[0:50, 55:105], 20, replace=False)
+        other[changed] = 1
+        unlike = rng.integers(2, 60000, 105).astype(np.uint16)
+        others = np.pad(np.stack([other, unlike], axis=1), ((shared_passages.BAND, shared_passages.BAND), (0, 0)))
+        assert shared_passages.may_align(words, others, 50, 0.8).tolist() == [0]
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
