offence_factor_rules: work out the items of each crash once

Symptom: the query read units and charges five times over and built the baskets of items three times.
Evidence: on 1.4 million vehicles and 0.8 million charges it read 19.9 million rows, as fitting evaluates its table several times and a NULL filter kept two uses of the items from sharing a shuffle.
Fix: the baskets and frequent sets stay on disk while the rules are made, and the items are counted so that both uses share one shuffle.
Effect: at 1 GB of input CPU 1062 -> 917 s, shuffle 2.59 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.52 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 268 -> 269 MB; at 6 GB of input CPU 4873 -> 3542 s, shuffle 15.07 -> 6.54 GB, spill 0.81 -> 0.00 GB, read 20.06 -> 9.11 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1200 -> 971 s, shuffle 3.05 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 1.89 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -14,12 +14,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import none_of
 from crashlens.schema import CRASH
+from crashlens.session import stored
 
 NO_ITEM = ("NA", "UNKNOWN")
 FACTORS = ("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID")
@@ -44,12 +46,19 @@ def offence_factor_rules(units: DataFrame, charges: DataFrame, support: float =
     if not total:
         return units.sparkSession.createDataFrame([], RULE_SCHEMA)
     least = max(1, math.ceil(Fraction(str(support)) * total))
-    frequent = found.where("item IS NOT NULL").groupBy("item").count().where(F.col("count") >= least).select("item")
+    # Counting the items themselves leaves out NULL without a filter, so both uses of ``found`` share one shuffle.
+    frequent = found.groupBy("item").agg(F.count("item").alias("crashes")).where(F.col("crashes") >= least)
     # At most (items per crash) / support labels.
     listed = F.broadcast(frequent.select(F.col("item").alias("frequent")))
-    baskets = found.join(listed, F.col("item") == F.col("frequent"), "left").groupBy(CRASH).agg(F.collect_set("frequent").alias("items"))
+    baskets = found.join(listed, F.col("item").eqNullSafe(F.col("frequent")), "left").groupBy(CRASH).agg(F.collect_set("frequent").alias("items"))
+    # Fitting reads the baskets several times, and the rules read the frequent sets twice.
+    baskets.persist(StorageLevel.DISK_ONLY)
     # Half a crash below the least count, so that rounding never moves the limit.
-    rules = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total, minConfidence=confidence).fit(baskets).associationRules
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total, minConfidence=confidence).fit(baskets)
+    sets = model.freqItemsets.persist(StorageLevel.DISK_ONLY)
+    rules = stored(model.associationRules, "rules")
+    sets.unpersist()
+    baskets.unpersist()
     return rules.select(
         F.sort_array("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),

@@ -44,6 +44,32 @@ def test_rules_equal_an_exhaustive_search(spark, odd_dir):
     assert rows_of(rules.offence_factor_rules(units.limit(0), charges.limit(0))) == []
 
 
+def test_rules_read_their_items_once(spark, monkeypatch):
+    # Rows made up for the test: repeats, a missing crash number, and texts that say nothing.
+    units = [(1, "A", "B"), (1, "A", "B"), (2, "A", None), (3, "NA", "UNKNOWN"), (4, None, None), (None, "A", "B")]
+    charges = [(1, "C"), (1, "C"), (2, "C"), (5, None), (None, "C")]
+    fit, seen = rules.FPGrowth.fit, []
+
+    def watched(self, baskets):
+        model = fit(self, baskets)
+        seen.append((baskets.storageLevel.useDisk, baskets._jdf.queryExecution().executedPlan().toString()))
+        return model
+
+    monkeypatch.setattr(rules.FPGrowth, "fit", watched)
+    found = rules.offence_factor_rules(
+        spark.createDataFrame(units, "CRASH_ID bigint, CONTRIB_FACTR_1_ID string, CONTRIB_FACTR_2_ID string"),
+        spark.createDataFrame(charges, "CRASH_ID bigint, CHARGE string"),
+        support=0.4,
+    )
+    a, b, c = "factor: A", "factor: B", "charge: C"
+    assert {(*r.antecedent, r.consequent): (r.crashes, r.confidence) for r in found.collect()} == {
+        (a, b): (2, 2 / 3), (b, a): (2, 1), (a, c): (3, 1), (c, a): (3, 1), (b, c): (2, 1), (c, b): (2, 2 / 3),
+        (a, b, c): (2, 1), (c, a, b): (2, 2 / 3), (c, b, a): (2, 1),
+    }
+    [(kept, plan)] = seen
+    assert kept and "ReusedExchange" in plan
+
+
 def test_risk_weights_are_the_optimum(spark, odd_dir):
     persons = read_one(spark, odd_dir, "persons")
     found = {r[:2]: r[2:] for r in rows_of(risk.death_risk_factors(persons))}
